@@ -9,7 +9,7 @@ them when its size estimate allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum import schemas
@@ -42,31 +42,50 @@ def electronic_ballots(votes: DataFrame, meta: DataFrame, kind: str = schemas.EL
     return votes.join(electronic, VK, "inner")
 
 
-def club_tallies(ballots: DataFrame) -> DataFrame:
-    """Per voting and club (NULL a club of its own): six label counts, voters and ballots."""
-    v = F.col("vote_normalized")
-    return ballots.groupBy(*VK, "club_at_vote").agg(
-        count_where(v == "YES").alias("yes_count"),
-        count_where(v == "NO").alias("no_count"),
-        count_where(v == "ABSTAIN").alias("abstain_count"),
-        count_where(v == "ABSENT").alias("absent_count"),
-        count_where(v == "PRESENT").alias("present_count"),
-        count_where(v == "OTHER").alias("other_count"),
-        count_where(F.col("did_vote")).alias("voted_count"),
-        F.count(F.lit(1)).alias("total_count"),
-    )
+TALLY_COLUMNS = [
+    "yes_count",
+    "no_count",
+    "abstain_count",
+    "absent_count",
+    "present_count",
+    "other_count",
+    "voted_count",
+    "total_count",
+]
+LINE_COLUMNS = [
+    "max_votes",
+    "cohesion_voted",
+    "cohesion_all",
+    "n_max_categories",
+    "party_line_simple",
+    "party_line_strict",
+]
 
 
-def party_lines(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
-    """Tallies, cohesion and the simple and strict line of each club in each voting."""
-    t = club_tallies(ballots)
+def _tally_aggregates() -> dict:
+    """The eight per-club counts, as unaliased aggregate expressions by column name."""
+    v = F.col("vote_normalized")
+    return {
+        "yes_count": count_where(v == "YES"),
+        "no_count": count_where(v == "NO"),
+        "abstain_count": count_where(v == "ABSTAIN"),
+        "absent_count": count_where(v == "ABSENT"),
+        "present_count": count_where(v == "PRESENT"),
+        "other_count": count_where(v == "OTHER"),
+        "voted_count": count_where(F.col("did_vote")),
+        "total_count": F.count(F.lit(1)),
+    }
+
+
+def with_lines(tallies: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """Add cohesion and the simple and strict line to rows carrying the eight tally columns."""
     yes, no, abstain = F.col("yes_count"), F.col("no_count"), F.col("abstain_count")
     max_votes = F.greatest(yes, no, abstain)
     n_max = (
         (yes == max_votes).cast("int") + (no == max_votes).cast("int") + (abstain == max_votes).cast("int")
     )
-    with_cohesion = t.select(
-        *t.columns,
+    step1 = tallies.select(
+        *tallies.columns,
         max_votes.alias("max_votes"),
         percentage(max_votes, F.col("voted_count")).alias("cohesion_voted"),
         percentage(max_votes, F.col("total_count")).alias("cohesion_all"),
@@ -75,11 +94,40 @@ def party_lines(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
     simple = party_line_simple(
         yes, no, abstain, F.col("voted_count"), F.col("n_max_categories"), F.col("max_votes")
     )
-    with_simple = with_cohesion.withColumn("party_line_simple", simple)
-    return with_simple.withColumn(
-        "party_line_strict",
-        party_line_strict(F.col("party_line_simple"), F.col("cohesion_voted"), threshold),
-    ).select(*schemas.PARTY_LINES.fieldNames())
+    step2 = step1.withColumn("party_line_simple", simple)
+    return step2.withColumn(
+        "party_line_strict", party_line_strict(F.col("party_line_simple"), F.col("cohesion_voted"), threshold)
+    )
+
+
+def club_tallies(ballots: DataFrame) -> DataFrame:
+    """Per voting and club (NULL a club of its own): six label counts, voters and ballots."""
+    return ballots.groupBy(*VK, "club_at_vote").agg(*[e.alias(n) for n, e in _tally_aggregates().items()])
+
+
+def party_lines(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """Tallies, cohesion and the simple and strict line of each club in each voting."""
+    return with_lines(club_tallies(ballots), threshold).select(*schemas.PARTY_LINES.fieldNames())
+
+
+def with_own_line(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """Give each ballot its own club's tallies and lines, computed over its (voting, club) group.
+
+    A window over the group replaces an aggregate joined back on (voting, club):
+    one pass over the ballots, no second read of the documents.  The NULL club
+    forms a group for the party-lines table but, as with an equi-join, its ballots
+    get no own line.  `_group_party_line_strict` keeps every group's strict line,
+    the NULL club's included, for pairing with other clubs.
+    """
+    w = Window.partitionBy(*VK, "club_at_vote")
+    tallied = ballots.select("*", *[e.over(w).alias(n) for n, e in _tally_aggregates().items()])
+    lined = with_lines(tallied, threshold)
+    no_club = F.col("club_at_vote").isNull()
+    return lined.select(
+        *[c for c in lined.columns if c not in TALLY_COLUMNS + LINE_COLUMNS],
+        *[F.when(~no_club, F.col(c)).alias(c) for c in TALLY_COLUMNS + LINE_COLUMNS],
+        F.col("party_line_strict").alias("_group_party_line_strict"),
+    )
 
 
 def member_attributes(mps: DataFrame) -> DataFrame:
@@ -100,17 +148,14 @@ def member_attributes(mps: DataFrame) -> DataFrame:
     )
 
 
-def loyalty_facts(ballots: DataFrame, lines: DataFrame, mps: DataFrame) -> DataFrame:
+def loyalty_facts(ballots: DataFrame, mps: DataFrame, threshold: float = 70.0) -> DataFrame:
     """Each electronic ballot with member, voting and own-club context and four agreement flags.
 
-    The own club's line comes from an equi-join on (voting, club), so a NULL club
-    gets no line.  A member listed twice in the roster repeats the ballot; an
-    unknown member keeps the ballot with NULL member columns.
+    The own club's line is that of the ballot's (voting, club) group; a NULL club
+    gets none.  A member listed twice in the roster repeats the ballot; an unknown
+    member keeps the ballot with NULL member columns.
     """
-    own = lines.select(
-        *VK, "club_at_vote", "party_line_simple", "party_line_strict", "cohesion_voted", "cohesion_all"
-    )
-    facts = ballots.join(own, [*VK, "club_at_vote"], "left").join(member_attributes(mps), schemas.MK, "left")
+    facts = with_own_line(ballots, threshold).join(member_attributes(mps), schemas.MK, "left")
     v = F.col("vote_normalized")
     simple, strict = F.col("party_line_simple"), F.col("party_line_strict")
     return facts.select(
@@ -129,19 +174,26 @@ def strict_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def mp_vs_all_parties(ballots: DataFrame, lines: DataFrame, mps: DataFrame) -> DataFrame:
+def mp_vs_all_parties(ballots: DataFrame, mps: DataFrame, threshold: float = 70.0) -> DataFrame:
     """Agreement of each person with every club's strict line, per term, in long form.
 
-    Each ballot is paired with every strict line of its voting (own club included)
-    and counted straight away per member number; only those member-level counts,
-    not the pairs, meet the roster.  Summing them per person gives the same
-    numbers as giving every ballot its person first, because the counts add.
+    Every ballot is paired with each strict line of its voting, own club and the
+    NULL club included.  The lines of a voting are gathered with a window over the
+    voting (a handful of clubs), so pairing needs no join; the pairs are counted
+    straight away per member number, and only those member-level counts meet the
+    roster.  Summing them per person gives the same numbers as giving every ballot
+    its person first, because the counts add.
     """
-    pairs = ballots.select(*VK, "mp_id", "club_at_vote", "vote_normalized", "did_vote").join(
-        strict_lines(lines), VK, "inner"
+    owned = with_own_line(ballots, threshold)
+    line = F.struct(F.col("club_at_vote").alias("club"), F.col("_group_party_line_strict").alias("line"))
+    voting_lines = F.collect_set(F.when(F.col("_group_party_line_strict").isNotNull(), line)).over(
+        Window.partitionBy(*VK)
     )
-    per_member = pairs.groupBy("term", "mp_id", "club_at_vote", "evaluated_club").agg(
-        count_where(F.col("did_vote") & (F.col("vote_normalized") == F.col("evaluated_line"))).alias("n_agree"),
+    pairs = owned.select(
+        "term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", voting_lines.alias("lines")
+    ).select("term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", F.explode("lines").alias("l"))
+    per_member = pairs.groupBy("term", "mp_id", "club_at_vote", F.col("l.club").alias("evaluated_club")).agg(
+        count_where(F.col("did_vote") & (F.col("vote_normalized") == F.col("l.line"))).alias("n_agree"),
         count_where(F.col("did_vote")).alias("n_compared"),
         F.count(F.lit(1)).alias("n_votes_total"),
     )
@@ -189,7 +241,7 @@ def mp_career(facts: DataFrame) -> DataFrame:
 
 
 class Gold:
-    """Gold tables of one input; party lines are derived once and shared by the others."""
+    """Gold tables of one input, each derived in one pass over the electronic ballots."""
 
     def __init__(self, ballots: DataFrame, mps: DataFrame):
         self.ballots = ballots
@@ -206,11 +258,11 @@ class Gold:
 
     @property
     def loyalty_facts(self) -> DataFrame:
-        return loyalty_facts(self.ballots, self.party_lines, self.mps)
+        return loyalty_facts(self.ballots, self.mps)
 
     @property
     def mp_vs_all_parties(self) -> DataFrame:
-        return mp_vs_all_parties(self.ballots, self.party_lines, self.mps)
+        return mp_vs_all_parties(self.ballots, self.mps)
 
     @property
     def mp_career(self) -> DataFrame:
