@@ -37,9 +37,13 @@ def electronic_ballots_from_docs(docs: DataFrame, kind: str = schemas.ELECTRONIC
 
 
 def electronic_ballots(votes: DataFrame, meta: DataFrame, kind: str = schemas.ELECTRONIC) -> DataFrame:
-    """Silver ballots restricted to electronic votings, with their date, title and topic."""
+    """Silver ballots restricted to electronic votings, with their date, title and topic.
+
+    The result is hash-partitioned on the voting key, which every per-voting step
+    downstream (tallies, own and other clubs' lines) reuses.
+    """
     electronic = meta.where(F.col("kind") == F.lit(kind)).select(*VK, "date", "title", "topic")
-    return votes.join(electronic, VK, "inner")
+    return votes.join(electronic, VK, "inner").repartition(*VK)
 
 
 TALLY_COLUMNS = [
@@ -100,14 +104,18 @@ def with_lines(tallies: DataFrame, threshold: float = 70.0) -> DataFrame:
     )
 
 
-def club_tallies(ballots: DataFrame) -> DataFrame:
-    """Per voting and club (NULL a club of its own): six label counts, voters and ballots."""
-    return ballots.groupBy(*VK, "club_at_vote").agg(*[e.alias(n) for n, e in _tally_aggregates().items()])
+def club_tallies(ballots: DataFrame, carry=()) -> DataFrame:
+    """Per voting and club (NULL a club of its own): six label counts, voters and ballots.
+
+    `carry` names per-voting columns (such as `topic`) kept alongside the key.
+    """
+    return ballots.groupBy(*VK, *carry, "club_at_vote").agg(*[e.alias(n) for n, e in _tally_aggregates().items()])
 
 
-def party_lines(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
+def party_lines(ballots: DataFrame, threshold: float = 70.0, carry=()) -> DataFrame:
     """Tallies, cohesion and the simple and strict line of each club in each voting."""
-    return with_lines(club_tallies(ballots), threshold).select(*schemas.PARTY_LINES.fieldNames())
+    names = schemas.PARTY_LINES.fieldNames()
+    return with_lines(club_tallies(ballots, carry), threshold).select(*names[:3], *carry, *names[3:])
 
 
 def with_own_line(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
