@@ -339,3 +339,27 @@ def merge_landed_votings(spark: SparkSession, root: str) -> DataFrame:
 def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     """Store every landed file as one UTF-8 file per document, grouped by term."""
     return sources.land_raw_documents(sources.landed_files(spark, root), output_root(spark, "landing"))
+
+
+# Member similarity.
+
+
+def member_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """For every pair of members in a term, how often they cast the same vote when both voted."""
+    from quorum.operators import similarity
+
+    return similarity.member_pair_agreement(_electronic(spark, root))
+
+
+def member_similarity_topk(spark: SparkSession, root: str) -> DataFrame:
+    """For each member, the five members of the same term who voted most like them."""
+    from quorum.operators import similarity
+
+    return similarity.member_similarity_topk(similarity.member_pair_agreement(_electronic(spark, root)))
+
+
+def similar_member_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of members of a term whose sets of cast votes are nearly identical."""
+    from quorum.operators import similarity
+
+    return similarity.similar_member_pairs(_electronic(spark, root))
