@@ -363,3 +363,20 @@ def similar_member_pairs(spark: SparkSession, root: str) -> DataFrame:
     from quorum.operators import similarity
 
     return similarity.similar_member_pairs(_electronic(spark, root))
+
+
+# Positions and clusters.
+
+
+def ideal_points(spark: SparkSession, root: str) -> DataFrame:
+    """One-dimensional voting position of each member per term."""
+    from quorum.operators import positions
+
+    return positions.ideal_points(_electronic(spark, root), _mps(spark, root))
+
+
+def member_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of members of each term by their voting records."""
+    from quorum.operators import positions
+
+    return positions.member_clusters(_electronic(spark, root), _mps(spark, root))
