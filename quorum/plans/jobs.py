@@ -380,3 +380,20 @@ def member_clusters(spark: SparkSession, root: str) -> DataFrame:
     from quorum.operators import positions
 
     return positions.member_clusters(_electronic(spark, root), _mps(spark, root))
+
+
+# Graphs.
+
+
+def cross_term_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Member identities across terms, linking roster entries despite surname changes."""
+    from quorum.operators import graphs
+
+    return graphs.cross_term_identity(_mps(spark, root))
+
+
+def agreement_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Voting blocs: connected groups of members who agree on at least 80% of shared votes."""
+    from quorum.operators import graphs, similarity
+
+    return graphs.agreement_communities(similarity.member_pair_agreement(_electronic(spark, root)))
