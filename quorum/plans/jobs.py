@@ -397,3 +397,10 @@ def agreement_communities(spark: SparkSession, root: str) -> DataFrame:
     from quorum.operators import graphs, similarity
 
     return graphs.agreement_communities(similarity.member_pair_agreement(_electronic(spark, root)))
+
+
+def ballot_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ballot of each electronic ballot of term 10, learned from terms 1 to 9."""
+    from quorum.operators import prediction
+
+    return prediction.ballot_prediction(_electronic(spark, root))
