@@ -404,3 +404,41 @@ def ballot_prediction(spark: SparkSession, root: str) -> DataFrame:
     from quorum.operators import prediction
 
     return prediction.ballot_prediction(_electronic(spark, root))
+
+
+# Streaming.
+
+
+def _single_file_glob(path: str) -> str:
+    """A glob matching exactly one stored file, as file stream sources watch folders or globs."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_silver_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votings into silver ballots (upsert per file) and return the current ballots."""
+    from quorum.streaming import votings as sv
+
+    out = output_root(spark, "stream-votes")
+    stream = sv.read_votings_stream(spark, _single_file_glob(f"{root}/votings.parquet"))
+    sv.start_votings_upsert(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return sv.current_votes(spark, f"{out}/table")
+
+
+def stream_party_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votings into party lines (re-fetched votings replace theirs) and return them."""
+    from quorum.streaming import votings as sv
+
+    out = output_root(spark, "stream-lines")
+    stream = sv.read_votings_stream(spark, _single_file_glob(f"{root}/votings.parquet"))
+    sv.start_votings_upsert(stream, f"{out}/table", f"{out}/checkpoint", with_lines=True).awaitTermination()
+    return sv.current_party_lines(spark, f"{out}/table")
+
+
+def stream_landing_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed files and return files and bytes per landing day and triage status."""
+    from quorum.streaming import landing
+
+    out = output_root(spark, "stream-landing")
+    stream = landing.read_landing_stream(spark, _single_file_glob(f"{root}/landed_files.parquet"))
+    landing.start_landing_triage(stream, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    return landing.read_triage_counts(spark, f"{out}/counts")
