@@ -20,20 +20,14 @@ def test_upsert_across_batches_and_restart(spark, scratch):
             F.transform("votes", lambda b: b.withField("vote", F.when(b["MP"] == 3, F.lit("YES")).otherwise(b["vote"])))
         ),
     )
-    land = f"{scratch}/land"
-    # newest versions land first, then the originals, then a copy of the originals
-    refetch.coalesce(1).write.parquet(f"{land}/a")
-    votings.coalesce(1).write.parquet(f"{land}/b")
-    votings.coalesce(1).write.parquet(f"{land}/c")
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for part in ("a", "b"):
-        stream = spark.readStream.schema(schemas.VOTINGS).parquet(f"{land}/{part}")
-        sv.start_votings_upsert(stream, out, f"{ckpt}-{part}", with_lines=True).awaitTermination()
-    stream = spark.readStream.schema(schemas.VOTINGS).parquet(f"{land}/c")
-    query = sv.start_votings_upsert(stream, out, f"{ckpt}-c", with_lines=True)
-    query.awaitTermination()
-    # a restart on the same checkpoint finds nothing new and changes nothing
-    sv.start_votings_upsert(stream, out, f"{ckpt}-c", with_lines=True).awaitTermination()
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    # newest versions land first, then the originals, then a copy of the originals;
+    # the query is stopped after each landing and restarted on the same checkpoint
+    for part in (refetch, votings, votings, None):
+        if part is not None:
+            part.coalesce(1).write.mode("append").parquet(land)
+        stream = spark.readStream.schema(schemas.VOTINGS).parquet(land)
+        sv.start_votings_upsert(stream, out, ckpt, with_lines=True).awaitTermination()
 
     everything = votings.unionByName(refetch).unionByName(votings)
     docs = silver.latest_documents(everything)
