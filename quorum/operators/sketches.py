@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorum.functions import count_where
-
 
 def approx_distinct_voters(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per term and club (NULL a club): HyperLogLog++ estimate of distinct members casting ballots."""
@@ -48,6 +46,3 @@ def approx_top_absentees(votes: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("term", "rank", "mp_id", F.col("n_absent").cast("double").alias("n_absent_est"))
     )
-
-
-__all__ = ["approx_cohesion_quantiles", "approx_distinct_voters", "approx_top_absentees", "count_where"]
