@@ -175,35 +175,77 @@ def top_rebels(owned: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def absence_streaks(ballots: DataFrame) -> DataFrame:
+def absence_streaks(ballots: DataFrame, block_votings: int = 256) -> DataFrame:
     """Per member and term: ballots, ABSENT ballots and the longest run of consecutive ABSENT
     ballots, ordered by sitting and voting (ABSENT first within one voting).
 
-    Runs are found as islands: within a member's ordered ballots, consecutive ABSENT
-    ballots share `position - absent_position`, so each run is one group.
+    The ordered sequence of a member is cut into blocks of at most `block_votings`
+    consecutive votings, so no window group grows with the length of a term.  Each
+    block is summarised (length, leading and trailing ABSENT runs, longest run
+    inside, whether it is all ABSENT) with islands: consecutive ABSENT ballots
+    share `position - absences so far`.  The block summaries of a member are then
+    folded in order, which joins a trailing run to the next block's leading run.
     """
     absent = F.col("vote_normalized") == "ABSENT"
-    rows = ballots.where(F.col("mp_id").isNotNull()).select("term", "mp_id", "sitting", "vote_id", absent.alias("is_absent"))
-    order = [F.col("sitting").asc_nulls_first(), F.col("vote_id").asc_nulls_first(), F.col("is_absent").desc()]
-    member = Window.partitionBy("term", "mp_id").orderBy(*order)
+    rows = ballots.where(F.col("mp_id").isNotNull()).select(
+        "term",
+        "mp_id",
+        "sitting",
+        "vote_id",
+        F.floor(F.col("vote_id") / F.lit(block_votings)).alias("block"),
+        absent.alias("is_absent"),
+    )
+    in_block = Window.partitionBy("term", "mp_id", "sitting", "block").orderBy(
+        F.col("vote_id").asc_nulls_first(), F.col("is_absent").desc()
+    )
     numbered = rows.select(
         "*",
-        F.row_number().over(member).alias("pos"),
-        F.sum(F.col("is_absent").cast("long")).over(member.rowsBetween(Window.unboundedPreceding, 0)).alias("n_abs_so_far"),
+        F.row_number().over(in_block).alias("pos"),
+        F.sum(F.col("is_absent").cast("long")).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("abs_so_far"),
     )
-    runs = (
+    islands = (
         numbered.where("is_absent")
-        .groupBy("term", "mp_id", (F.col("pos") - F.col("n_abs_so_far")).alias("island"))
-        .agg(F.count(F.lit(1)).alias("run"))
-        .groupBy("term", "mp_id")
-        .agg(F.max("run").alias("longest_absent_run"))
+        .groupBy("term", "mp_id", "sitting", "block", (F.col("pos") - F.col("abs_so_far")).alias("island"))
+        .agg(F.count(F.lit(1)).alias("run"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
     )
-    totals = rows.groupBy("term", "mp_id").agg(
-        F.count(F.lit(1)).alias("n_ballots"), count_where(F.col("is_absent")).alias("n_absent")
+    sizes = numbered.groupBy("term", "mp_id", "sitting", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_absent"), 1)).alias("n_absent")
     )
-    return totals.join(runs, ["term", "mp_id"], "left").select(
-        "term", "mp_id", "n_ballots", "n_absent", F.coalesce("longest_absent_run", F.lit(0)).cast("long").alias("longest_absent_run")
+    runs = islands.groupBy("term", "mp_id", "sitting", "block").agg(
+        F.max("run").alias("inner"),
+        F.max(F.when(F.col("first_pos") == 1, F.col("run"))).alias("lead_run"),
+        F.max_by("run", "last_pos").alias("tail_run"),
+        F.max("last_pos").alias("tail_pos"),
+    )
+    blocks = sizes.join(runs, ["term", "mp_id", "sitting", "block"], "left").select(
+        "term",
+        "mp_id",
+        F.struct(
+            F.col("sitting").alias("sitting"),
+            F.col("block").alias("block"),
+            F.col("n").alias("n"),
+            F.coalesce("lead_run", F.lit(0)).cast("long").alias("lead"),
+            F.when(F.col("tail_pos") == F.col("n"), F.col("tail_run")).otherwise(F.lit(0)).cast("long").alias("tail"),
+            F.coalesce("inner", F.lit(0)).cast("long").alias("inner"),
+            (F.col("n_absent") == F.col("n")).alias("all_absent"),
+        ).alias("b"),
+        "n",
+        "n_absent",
+    )
+    zero = F.struct(F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("run"))
+
+    def step(acc, b):
+        best = F.greatest(acc["best"], acc["run"] + b["lead"], b["inner"])
+        run = F.when(b["all_absent"], acc["run"] + b["n"]).otherwise(b["tail"])
+        return F.struct(best.alias("best"), run.alias("run"))
+
+    per_member = blocks.groupBy("term", "mp_id").agg(
+        F.sum("n").cast("long").alias("n_ballots"),
+        F.sum("n_absent").cast("long").alias("n_absent"),
+        F.sort_array(F.collect_list("b")).alias("bs"),
     )
+    folded = F.aggregate("bs", zero, step, lambda acc: F.greatest(acc["best"], acc["run"]))
+    return per_member.select("term", "mp_id", "n_ballots", "n_absent", folded.cast("long").alias("longest_absent_run"))
 
 
 def club_pair_agreement(lines: DataFrame) -> DataFrame:

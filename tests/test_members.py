@@ -101,7 +101,10 @@ def test_cross_term_identity(spark, root):
     assert all(groups[i] == n for i, n in zip(got.identity_id, got.group_size))
 
 
-def test_absence_streaks(spark, root, cast):
+@pytest.mark.parametrize("block", [256, 2, 1])
+def test_absence_streaks(spark, root, cast, block):
+    from quorum.operators import summaries
+
     rows = cast[cast.mp_id.notna()].copy()
     rows["absent"] = rows.vote_normalized == "ABSENT"
     rows = rows.sort_values(["term", "mp_id", "sitting", "vote_id", "absent"], ascending=[True, True, True, True, False])
@@ -112,7 +115,8 @@ def test_absence_streaks(spark, root, cast):
             run = run + 1 if a else 0
             best = max(best, run)
         want[(term, mp)] = (len(g), int(g.absent.sum()), best)
-    got = {(r.term, r.mp_id): (r.n_ballots, r.n_absent, r.longest_absent_run) for r in jobs.absence_streaks(spark, root).collect()}
+    streaks = summaries.absence_streaks(jobs._electronic(spark, root), block_votings=block)
+    got = {(r.term, r.mp_id): (r.n_ballots, r.n_absent, r.longest_absent_run) for r in streaks.collect()}
     assert got == want
 
 
