@@ -22,9 +22,10 @@ CONTEXT = ["plurality", "prev", "next", "absent_tenths"]
 
 def context(ballots: DataFrame) -> DataFrame:
     """Ballots with their categorical context: the plurality label of the other ballots of
-    the club in the voting (YES on ties or when there are none), and the member's
-    previous and next ballot labels in the term (NONE at the ends), and the tenth of
-    the member's other ballots of the term that were ABSENT."""
+    the club in the voting (YES on ties or when there are none), the member's
+    previous and next ballot labels within the same block of votings of a sitting
+    (NONE at the ends), and the tenth of the member's other ballots of the term
+    that were ABSENT."""
     club = Window.partitionBy(*VK, "club_at_vote")
     v = F.col("vote_normalized")
     others = {x: F.count(F.when(v == x, 1)).over(club) - F.when(v == x, 1).otherwise(0) for x in LABELS}
@@ -35,11 +36,17 @@ def context(ballots: DataFrame) -> DataFrame:
     plurality = F.when((top == 0) | (n_top > 1), F.lit("YES"))
     for label, c in zip(LABELS, counts):
         plurality = plurality.when(c == top, F.lit(label))
-    member = Window.partitionBy("term", "mp_id")
-    ordered = member.orderBy("sitting", "vote_id")
-    absent = (v == "ABSENT").cast("int")
-    other_absent = F.sum(absent).over(member) - absent
-    other_total = F.count(F.lit(1)).over(member) - F.lit(1)
+    # neighbours within a block of at most 256 votings of one sitting, so no window
+    # group grows with the length of a term
+    block = F.floor(F.col("vote_id") / F.lit(256))
+    ordered = Window.partitionBy("term", "mp_id", "sitting", block).orderBy("vote_id")
+    per_member = ballots.groupBy("term", "mp_id").agg(
+        F.count(F.lit(1)).alias("_m_total"), F.count(F.when(v == "ABSENT", 1)).alias("_m_absent")
+    )
+    with_counts = with_counts.join(per_member, ["term", "mp_id"], "left")
+    absent = (v == "ABSENT").cast("long")
+    other_absent = F.col("_m_absent") - absent
+    other_total = F.col("_m_total") - F.lit(1)
     absent_share = F.coalesce(F.try_divide(other_absent.cast("double"), other_total.cast("double")), F.lit(0.0))
     return with_counts.select(
         *ballots.columns,
