@@ -92,9 +92,7 @@ SELECT person_id, term, club_at_vote, evaluated_club,
 FROM pairs GROUP BY ALL"""
 )
 
-MP_CAREER = (
-    _ELECTRONIC
-    + f"""
+CAREER_SELECT = f"""
 SELECT person_id, term, mp_id, first_name, last_name, birth_date, voivodeship, education_level, profession,
        number_of_votes, club_end_of_term,
        count(*) AS n_votes_total,
@@ -106,4 +104,5 @@ SELECT person_id, term, mp_id, first_name, last_name, birth_date, voivodeship, e
        {round2_sql("avg(CAST(agrees_strict_voted AS DOUBLE)) * 100.0")} AS loyalty_strict_voted_pct,
        {round2_sql("avg(CAST(agrees_strict_all AS DOUBLE)) * 100.0")} AS loyalty_strict_all_pct
 FROM facts GROUP BY ALL"""
-)
+
+MP_CAREER = _ELECTRONIC + CAREER_SELECT

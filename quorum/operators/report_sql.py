@@ -1,6 +1,6 @@
 """DuckDB SQL stating the rows of silver tables, reports, quality checks and summaries."""
 
-from quorum.operators.gold_sql import _ELECTRONIC
+from quorum.operators.gold_sql import _ELECTRONIC, CAREER_SELECT
 from quorum.operators.sql_support import BALLOTS_CTE, LATEST_DOCS_CTE
 
 _DOCS = f"WITH {LATEST_DOCS_CTE}, {BALLOTS_CTE}"
@@ -145,3 +145,163 @@ SELECT person_id, count(DISTINCT term) AS n_terms, min(term) AS first_term, max(
        count(*) AS n_entries
 FROM mps WHERE person_id IS NOT NULL GROUP BY ALL"""
 )
+
+_MPS_FULL = """
+full_mps AS (
+  SELECT sha256(concat_ws('|',
+           regexp_replace(regexp_replace(translate(lower(firstName), 'ąćęłńóśźż', 'acelnoszz'), '[^a-z ]', '', 'g'), ' +', ' ', 'g'),
+           regexp_replace(regexp_replace(translate(lower(lastName), 'ąćęłńóśźż', 'acelnoszz'), '[^a-z ]', '', 'g'), ' +', ' ', 'g'),
+           birthDate)) AS person_id,
+         CAST(id AS INT) AS mp_id, firstName AS first_name, lastName AS last_name, birthDate AS birth_date,
+         birthLocation AS birth_location, club, active, districtName AS district_name, districtNum AS district_num,
+         educationLevel AS education_level, numberOfVotes AS number_of_votes, voivodeship, profession,
+         TRY_CAST(nullif(regexp_extract(source_path, '.*term=?([0-9]+)', 1), '') AS INT) AS term
+  FROM rosters
+)"""
+
+SILVER_MPS = "WITH " + _MPS_FULL + "\nSELECT * FROM full_mps"
+
+SILVER_VOTES_ON_LIST = (
+    _DOCS
+    + """
+SELECT term, sitting, vote_id, mp_id, club_at_vote,
+       CASE WHEN regexp_full_match(e.key, '-?[0-9]+') THEN TRY_CAST(e.key AS INT) END AS option_number,
+       e.value AS vote_raw,
+       CASE WHEN e.value IN ('YES','NO','ABSTAIN','ABSENT') THEN e.value ELSE 'OTHER' END AS vote_normalized,
+       coalesce(e.value IN ('YES','NO','ABSTAIN'), false) AS did_vote
+FROM (SELECT *, unnest(map_entries(list_votes)) AS e FROM ballots WHERE list_votes IS NOT NULL)
+WHERE e.value IS NOT NULL"""
+)
+
+LOWEST_ATTENDANCE = (
+    ATTENDANCE
+    + """
+ORDER BY attended ASC, term ASC NULLS FIRST, mp_id ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST
+LIMIT 20"""
+)
+
+PREVIEW_PARTY_COHESION = (
+    _ELECTRONIC
+    + """
+SELECT term, sitting, vote_id, club_at_vote, cohesion_voted FROM party_lines
+ORDER BY term ASC NULLS FIRST, sitting ASC NULLS FIRST, vote_id ASC NULLS FIRST, club_at_vote ASC NULLS FIRST
+LIMIT 30"""
+)
+
+PREVIEW_VOTED_FACTS = (
+    _ELECTRONIC
+    + """
+SELECT term, sitting, vote_id, mp_id, vote_normalized, party_line_simple FROM facts WHERE did_vote
+ORDER BY term ASC NULLS FIRST, sitting ASC NULLS FIRST, vote_id ASC NULLS FIRST, mp_id ASC NULLS FIRST,
+         vote_normalized ASC NULLS FIRST, party_line_simple ASC NULLS FIRST
+LIMIT 30"""
+)
+
+VOTE_LABEL_PROFILE = (
+    _DOCS
+    + """
+SELECT term, kind, vote_raw, vote_normalized, count(*) AS n_ballots,
+       count(*) FILTER (WHERE list_votes IS NOT NULL) AS n_with_list
+FROM ballots GROUP BY ALL"""
+)
+
+LATE_DOCUMENTS = (
+    _DOCS
+    + """,
+timed AS (
+  SELECT t_term AS term,
+         (epoch_us(fetched_at) - epoch_us(strptime(date, '%Y-%m-%dT%H:%M:%S')))::DOUBLE / 86400e6 AS delay_days
+  FROM docs WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+)
+SELECT term, count(*) AS n_documents, count(*) FILTER (WHERE delay_days > 30) AS n_late, max(delay_days) AS max_delay_days
+FROM timed GROUP BY ALL"""
+)
+
+DAILY_PARTICIPATION = (
+    _DOCS
+    + """
+SELECT term, left(date, 10) AS day, count(DISTINCT (sitting, vote_id)) AS n_votings, count(*) AS n_ballots,
+       count(*) FILTER (WHERE did_vote) AS n_voted,
+       (count(*) FILTER (WHERE did_vote))::DOUBLE / count(*)::DOUBLE * 100.0 AS voted_pct
+FROM ballots WHERE kind = 'ELECTRONIC' AND date IS NOT NULL GROUP BY ALL"""
+)
+
+CLUB_SWITCHERS = (
+    _DOCS
+    + ", "
+    + _MPS_FULL
+    + """,
+uses AS (
+  SELECT term, mp_id, club_at_vote, min((date, sitting, vote_id)) AS first_use
+  FROM ballots WHERE club_at_vote IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+),
+per_member AS (
+  SELECT term, mp_id, count(*) AS n_clubs, list(club_at_vote ORDER BY first_use, club_at_vote) AS clubs
+  FROM uses GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT p.term, p.mp_id, p.n_clubs, p.clubs,
+       (SELECT min(club) FROM full_mps m WHERE m.term = p.term AND m.mp_id = p.mp_id) AS club_end_of_term
+FROM per_member p"""
+)
+
+CLUB_SIZES = (
+    _DOCS
+    + ", "
+    + _MPS_FULL
+    + """,
+r AS (SELECT term, club, count(DISTINCT mp_id) AS n FROM full_mps GROUP BY ALL),
+v AS (SELECT term, club_at_vote AS club, count(DISTINCT mp_id) AS n FROM ballots GROUP BY ALL)
+SELECT coalesce(r.term, v.term) AS term, coalesce(r.club, v.club) AS club,
+       coalesce(r.n, 0) AS n_roster_members, coalesce(v.n, 0) AS n_voters
+FROM r FULL OUTER JOIN v ON r.term IS NOT DISTINCT FROM v.term AND r.club IS NOT DISTINCT FROM v.club"""
+)
+
+TOP_REBELS = (
+    _ELECTRONIC
+    + """,
+per_member AS (
+  SELECT eb.term, eb.mp_id,
+         count(*) FILTER (WHERE eb.did_vote AND pl.party_line_strict IS NOT NULL AND eb.vote_normalized <> pl.party_line_strict) AS n_rebel,
+         count(*) FILTER (WHERE eb.did_vote AND pl.party_line_strict IS NOT NULL) AS n_compared
+  FROM eb LEFT JOIN party_lines pl USING (term, sitting, vote_id, club_at_vote) GROUP BY ALL
+)
+SELECT term, rank, mp_id, n_rebel, n_compared FROM (
+  SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY n_rebel DESC, mp_id ASC NULLS FIRST) AS INT) AS rank,
+         mp_id, n_rebel, n_compared
+  FROM per_member WHERE n_rebel > 0) WHERE rank <= 10"""
+)
+
+CLUB_PAIR_AGREEMENT = (
+    _ELECTRONIC
+    + """,
+s AS (SELECT * FROM party_lines WHERE party_line_strict IS NOT NULL AND club_at_vote IS NOT NULL)
+SELECT a.term, a.club_at_vote AS club_a, b.club_at_vote AS club_b, count(*) AS n_both,
+       count(*) FILTER (WHERE a.party_line_strict = b.party_line_strict) AS n_same,
+       (count(*) FILTER (WHERE a.party_line_strict = b.party_line_strict))::DOUBLE / count(*)::DOUBLE * 100.0 AS agreement_pct
+FROM s a JOIN s b ON a.term = b.term AND a.sitting = b.sitting AND a.vote_id = b.vote_id
+     AND a.club_at_vote::BLOB < b.club_at_vote::BLOB
+GROUP BY ALL"""
+)
+
+MEMBER_LOYALTY_CHANGE = (
+    _ELECTRONIC
+    + ",\ncareer AS ("
+    + CAREER_SELECT
+    + """),
+picked AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY person_id, term ORDER BY n_votes_total DESC, mp_id ASC NULLS LAST) AS rn
+    FROM career WHERE person_id IS NOT NULL AND loyalty_simple_voted_pct IS NOT NULL) WHERE rn = 1
+)
+SELECT person_id, term AS term_from, term_to, pct_from, pct_to, pct_to - pct_from AS change FROM (
+  SELECT person_id, term, loyalty_simple_voted_pct AS pct_from,
+         lead(term) OVER (PARTITION BY person_id ORDER BY term) AS term_to,
+         lead(loyalty_simple_voted_pct) OVER (PARTITION BY person_id ORDER BY term) AS pct_to
+  FROM picked) WHERE term_to IS NOT NULL"""
+)
+
+DUPLICATE_VOTING_DOCUMENTS = """
+SELECT source_path, count(*) AS n_rows, count(DISTINCT fetched_at) AS n_versions,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       count(DISTINCT coalesce(to_json(votes)::VARCHAR, 'null')) > 1 AS ballots_changed
+FROM votings GROUP BY ALL HAVING count(*) > 1"""

@@ -11,7 +11,10 @@ from quorum.plans import jobs
 NAMES = [
     "silver_voting_meta", "silver_votes", "attendance", "row_count", "club_cohesion_summary", "close_votings",
     "voting_turnout", "reconcile_published_totals", "topic_summary", "unknown_members", "roster_quality",
-    "list_vote_results", "person_careers",
+    "list_vote_results", "person_careers", "silver_mps", "silver_votes_on_list", "lowest_attendance",
+    "preview_party_cohesion", "preview_voted_facts", "vote_label_profile", "late_documents", "daily_participation",
+    "club_switchers", "club_sizes", "top_rebels", "club_pair_agreement", "member_loyalty_change",
+    "duplicate_voting_documents",
 ]
 
 
