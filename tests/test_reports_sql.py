@@ -5,8 +5,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quorum.operators import report_sql
-from quorum.plans import jobs
+from quorum.operators import ingest_sql, report_sql, similarity_sql
+from quorum.plans import jobs, pipeline_sql
+from quorum.streaming import streaming_sql
 
 NAMES = [
     "silver_voting_meta", "silver_votes", "attendance", "row_count", "club_cohesion_summary", "close_votings",
@@ -31,13 +32,23 @@ def _rows(pdf):
     return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_matches_sql(spark, data_dir, name):
+OTHER = [
+    (ingest_sql, "expected_documents"), (ingest_sql, "pending_documents"), (ingest_sql, "ingest_progress"),
+    (ingest_sql, "triage_documents"), (ingest_sql, "parse_landed_votings"), (ingest_sql, "parse_landed_rosters"),
+    (ingest_sql, "merge_landed_votings"), (ingest_sql, "land_raw_documents"), (pipeline_sql, "build_silver"),
+    (pipeline_sql, "build_gold"), (pipeline_sql, "raw_to_gold"), (streaming_sql, "stream_silver_votes"),
+    (streaming_sql, "stream_party_lines"), (similarity_sql, "member_similarity_topk"),
+    (similarity_sql, "similar_member_pairs"),
+]
+
+
+@pytest.mark.parametrize("module,name", [(report_sql, n) for n in NAMES] + OTHER)
+def test_matches_sql(spark, data_dir, module, name):
     root = f"{data_dir}/sf0.01"
     con = duckdb.connect()
-    for t in ("votings", "rosters"):
+    for t in ("votings", "rosters", "landed_files", "listings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     got = getattr(jobs, name)(spark, root).toPandas()
-    want = con.execute(getattr(report_sql, name.upper())).df()
+    want = con.execute(getattr(module, name.upper())).df()
     assert list(got.columns) == list(want.columns)
     assert _rows(got) == _rows(want)
