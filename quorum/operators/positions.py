@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.operators.similarity import with_chunks
@@ -29,26 +29,32 @@ CLUSTER_SCHEMA = "term int, mp_id int, cluster int, x double, y double"
 def member_voting_matrix(ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Entries of X per (term, voting, member) for contested votings, and the term's members.
 
+    Both come from one checkpoint of the per-(voting, member) cells, so the
+    ballots are read and shuffled once however often the pieces are used.
+
     A member's entry is +1 or -1 only when all their ballots in the voting are YES
     (or all NO); a voting is a column when it has at least one YES and one NO ballot.
     """
     rows = ballots.where(F.col("term").isNotNull() & F.col("mp_id").isNotNull())
-    members = rows.select("term", "mp_id").distinct()
     v = F.col("vote_normalized")
-    per_cell = rows.groupBy("term", "sitting", "vote_id", "mp_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(v == "YES", 1)).alias("n_yes"),
-        F.count(F.when(v == "NO", 1)).alias("n_no"),
+    per_cell = (
+        rows.groupBy("term", "sitting", "vote_id", "mp_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(v == "YES", 1)).alias("n_yes"),
+            F.count(F.when(v == "NO", 1)).alias("n_no"),
+        )
+        .checkpoint()
     )
+    members = per_cell.select("term", "mp_id").distinct()
     x = F.when(F.col("n_yes") == F.col("n"), 1.0).when(F.col("n_no") == F.col("n"), -1.0).otherwise(0.0)
-    cells = per_cell.select("term", "sitting", "vote_id", "mp_id", x.alias("x"))
-    contested = (
-        rows.groupBy("term", "sitting", "vote_id")
-        .agg(F.count(F.when(v == "YES", 1)).alias("y"), F.count(F.when(v == "NO", 1)).alias("no"))
-        .where((F.col("y") > 0) & (F.col("no") > 0))
-        .select("term", "sitting", "vote_id")
-    )
-    return cells.join(contested, ["term", "sitting", "vote_id"], "left_semi"), members
+    cells = per_cell.select("term", "sitting", "vote_id", "mp_id", x.alias("x"), "n_yes", "n_no")
+    # a voting is contested when it has a YES and a NO ballot: a window over the voting,
+    # inside the voting-key partitioning the ballots already have
+    voting = Window.partitionBy("term", "sitting", "vote_id")
+    contested = (F.sum("n_yes").over(voting) > 0) & (F.sum("n_no").over(voting) > 0)
+    entries = cells.select("term", "sitting", "vote_id", "mp_id", "x", contested.alias("_contested"))
+    return entries.where("_contested").drop("_contested"), members
 
 
 def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -195,39 +195,30 @@ def absence_streaks(ballots: DataFrame, block_votings: int = 256) -> DataFrame:
         F.floor(F.col("vote_id") / F.lit(block_votings)).alias("block"),
         absent.alias("is_absent"),
     )
-    in_block = Window.partitionBy("term", "mp_id", "sitting", "block").orderBy(
-        F.col("vote_id").asc_nulls_first(), F.col("is_absent").desc()
-    )
+    block_keys = ["term", "mp_id", "sitting", "block"]
+    in_block = Window.partitionBy(*block_keys).orderBy(F.col("vote_id").asc_nulls_first(), F.col("is_absent").desc())
     numbered = rows.select(
         "*",
         F.row_number().over(in_block).alias("pos"),
         F.sum(F.col("is_absent").cast("long")).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("abs_so_far"),
     )
-    islands = (
-        numbered.where("is_absent")
-        .groupBy("term", "mp_id", "sitting", "block", (F.col("pos") - F.col("abs_so_far")).alias("island"))
-        .agg(F.count(F.lit(1)).alias("run"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
-    )
-    sizes = numbered.groupBy("term", "mp_id", "sitting", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_absent"), 1)).alias("n_absent")
-    )
-    runs = islands.groupBy("term", "mp_id", "sitting", "block").agg(
-        F.max("run").alias("inner"),
-        F.max(F.when(F.col("first_pos") == 1, F.col("run"))).alias("lead_run"),
-        F.max_by("run", "last_pos").alias("tail_run"),
-        F.max("last_pos").alias("tail_pos"),
-    )
-    blocks = sizes.join(runs, ["term", "mp_id", "sitting", "block"], "left").select(
+    # the island window's keys extend the block's, so it runs in the same partitioning
+    islands = numbered.withColumn("island", F.when(F.col("is_absent"), F.col("pos") - F.col("abs_so_far")))
+    in_island = Window.partitionBy(*block_keys, "island")
+    run = F.when(F.col("is_absent"), F.count(F.lit(1)).over(in_island))
+    starts_block = F.min("pos").over(in_island) == 1
+    with_runs = islands.select(*block_keys, "pos", "is_absent", run.alias("run"), starts_block.alias("starts_block"))
+    blocks = with_runs.groupBy(*block_keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("is_absent"), 1)).alias("n_absent"),
+        F.coalesce(F.max("run"), F.lit(0)).cast("long").alias("inner"),
+        F.coalesce(F.max(F.when(F.col("starts_block"), F.col("run"))), F.lit(0)).cast("long").alias("lead"),
+        F.max_by(F.coalesce(F.col("run"), F.lit(0)), F.col("pos")).cast("long").alias("tail"),
+    ).select(
         "term",
         "mp_id",
         F.struct(
-            F.col("sitting").alias("sitting"),
-            F.col("block").alias("block"),
-            F.col("n").alias("n"),
-            F.coalesce("lead_run", F.lit(0)).cast("long").alias("lead"),
-            F.when(F.col("tail_pos") == F.col("n"), F.col("tail_run")).otherwise(F.lit(0)).cast("long").alias("tail"),
-            F.coalesce("inner", F.lit(0)).cast("long").alias("inner"),
-            (F.col("n_absent") == F.col("n")).alias("all_absent"),
+            "sitting", "block", "n", "lead", "tail", "inner", (F.col("n_absent") == F.col("n")).alias("all_absent")
         ).alias("b"),
         "n",
         "n_absent",
