@@ -19,23 +19,32 @@ def did_vote(vote_normalized: Column) -> Column:
 
 
 def round2(x: Column) -> Column:
-    """Round a non-negative double half-up to two decimals on its exact binary value.
-
-    Spark's `round` rounds the shortest decimal string of the double, which differs
-    from the exact value only when that string ends exactly on a midpoint such as
-    `1.005` while the double itself lies just below it.  For those the sign of
-    `x - k/200` is decided exactly with a Veltkamp split of `x` (both halves times
-    200 are exact doubles), and the lower neighbour is taken when `x` is below.
+    """Round a double half-up to two decimals on its exact binary value.
+
+    Away from a decimal midpoint (`d.dd5`), `floor(x * 100 + 0.5) / 100` is exact:
+    the product's rounding error is far smaller than the distance to the midpoint,
+    and the division returns the double nearest to the two-decimal result.  Within
+    1e-6 of a midpoint (and for negative values) Spark's `round` is used; it rounds
+    the shortest decimal string of the double, which differs from the exact value
+    only when that string ends exactly on the midpoint while the double lies just
+    below it.  For those the sign of `x - k/200` is decided exactly with a
+    Veltkamp split of `x` (both halves times 200 are exact doubles), and the lower
+    neighbour is taken when `x` is below.  The string test only runs for values
+    that pass the cheap arithmetic test.
     """
-    spark_round = F.round(x, 2)
-    on_midpoint = x.cast("string").rlike(r"^[0-9]+\.[0-9][0-9]5$")
+    hundredfold = x * F.lit(100.0)
+    fraction = hundredfold - F.floor(hundredfold)
+    near_midpoint = (x < F.lit(0.0)) | (F.abs(fraction - F.lit(0.5)) < F.lit(1e-6))
+    fast = F.floor(hundredfold + F.lit(0.5)).cast("double") / F.lit(100.0)
     k = F.round(x * F.lit(200.0)).cast("long")
     c = x * F.lit(134217729.0)
     hi = c - (c - x)
     lo = x - hi
     below = (hi * F.lit(200.0) - k.cast("double")) < -(lo * F.lit(200.0))
+    on_midpoint = x.cast("string").rlike(r"^[0-9]+\.[0-9][0-9]5$")
     lower_neighbour = ((k - F.lit(1)) / F.lit(2)).cast("long").cast("double") / F.lit(100.0)
-    return F.when(on_midpoint & below, lower_neighbour).otherwise(spark_round)
+    exact = F.when(on_midpoint & below, lower_neighbour).otherwise(F.round(x, 2))
+    return F.when(near_midpoint, exact).otherwise(fast)
 
 
 def percentage(num: Column, den: Column) -> Column:
