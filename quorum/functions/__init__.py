@@ -8,6 +8,7 @@ from quorum.functions.votes import (
     agrees_voted,
     count_where,
     did_vote,
+    list_votes_map,
     mean_pct,
     normalize_vote,
     party_line_simple,
@@ -22,6 +23,7 @@ __all__ = [
     "count_where",
     "did_vote",
     "file_name",
+    "list_votes_map",
     "mean_pct",
     "normalize_name",
     "normalize_vote",

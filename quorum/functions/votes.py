@@ -13,6 +13,15 @@ def normalize_vote(vote: Column, labels=KEPT_LABELS) -> Column:
     return F.when(vote.isin(*labels), vote).otherwise(F.lit(OTHER))
 
 
+def list_votes_map(list_votes: Column) -> Column:
+    """A ballot's list votes (option number -> label) without NULL labels.
+
+    The declared ballot schema reads `listVotes` as a map, so option numbers stay
+    data rather than becoming field names.
+    """
+    return F.map_filter(list_votes, lambda option, label: label.isNotNull())
+
+
 def did_vote(vote_normalized: Column) -> Column:
     """True for a cast vote (YES, NO, ABSTAIN), false otherwise (never NULL)."""
     return F.coalesce(vote_normalized.isin(*CAST_LABELS), F.lit(False))

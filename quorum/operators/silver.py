@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum import schemas
-from quorum.functions import did_vote, normalize_vote, person_id, term_from_path
+from quorum.functions import did_vote, list_votes_map, normalize_vote, person_id, term_from_path
 
 
 def keyed_documents(votings: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def votes_on_list(docs: DataFrame) -> DataFrame:
             *schemas.VK,
             F.col("b.MP").try_cast("int").alias("mp_id"),
             F.col("b.club").alias("club_at_vote"),
-            F.explode(F.map_filter("b.listVotes", lambda k, v: v.isNotNull())).alias("option", "vote_raw"),
+            F.explode(list_votes_map(F.col("b.listVotes"))).alias("option", "vote_raw"),
         )
     )
     normalized = normalize_vote(F.col("vote_raw"))
