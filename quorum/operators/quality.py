@@ -101,20 +101,20 @@ def duplicate_voting_documents(votings: DataFrame) -> DataFrame:
     """Voting paths fetched more than once: rows, distinct fetch times, first and last fetch,
     and whether two fetches carry different ballot arrays (element order matters).
 
-    Ballot arrays are compared by a SHA-256 fingerprint of their JSON text, so the
-    aggregate shuffles 64 characters per row instead of the arrays.
+    Paths fetched more than once are found from the path column alone; only their
+    rows are then read whole, and their ballot arrays compared by a SHA-256
+    fingerprint of the JSON text, so the aggregate shuffles 64 characters per row
+    instead of the arrays.
     """
+    repeated = votings.groupBy("source_path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("source_path")
+    rows = votings.join(repeated, "source_path", "left_semi")
     fingerprint = F.sha2(F.coalesce(F.to_json("votes"), F.lit("null")), 256)
-    return (
-        votings.groupBy("source_path")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("fetched_at").alias("n_versions"),
-            F.min("fetched_at").alias("first_fetched"),
-            F.max("fetched_at").alias("last_fetched"),
-            (F.count_distinct(fingerprint) > 1).alias("ballots_changed"),
-        )
-        .where(F.col("n_rows") > 1)
+    return rows.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("fetched_at").alias("n_versions"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        (F.count_distinct(fingerprint) > 1).alias("ballots_changed"),
     )
 
 
