@@ -270,3 +270,16 @@ def club_pair_agreement(lines: DataFrame) -> DataFrame:
         )
         .withColumn("agreement_pct", F.col("n_same") / F.col("n_both") * F.lit(100.0))
     )
+
+
+def club_loyalty_summary(career: DataFrame, threshold: float = 80.0) -> DataFrame:
+    """Per term and club at the end of the term: members with a career row, their mean loyalty
+    to the simple and the strict line (over members with a value), and how many members
+    voted with the club's simple line less than `threshold` percent of the time."""
+    simple, strict = F.col("loyalty_simple_voted_pct"), F.col("loyalty_strict_voted_pct")
+    return career.groupBy("term", "club_end_of_term").agg(
+        F.count(F.lit(1)).alias("n_members"),
+        F.avg(simple).alias("mean_loyalty_simple_voted_pct"),
+        F.avg(strict).alias("mean_loyalty_strict_voted_pct"),
+        count_where(simple < F.lit(threshold)).alias("n_below_threshold"),
+    )

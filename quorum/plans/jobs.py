@@ -252,6 +252,11 @@ def member_loyalty_change(spark: SparkSession, root: str) -> DataFrame:
     return summaries.member_loyalty_change(_gold(spark, root).mp_career)
 
 
+def club_loyalty_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per term and club: members, mean loyalty and members often voting against the club."""
+    return summaries.club_loyalty_summary(_gold(spark, root).mp_career)
+
+
 def top_rebels(spark: SparkSession, root: str) -> DataFrame:
     """Per term, the ten members most often against their own club's strict line."""
     return summaries.top_rebels(gold.with_own_line(_electronic(spark, root)))
