@@ -24,6 +24,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if v is None or (not isinstance(v, (str, bytes)) and pd.isna(v)):
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()
     return round(v, 9) if isinstance(v, float) else v
 
 
@@ -37,7 +39,7 @@ OTHER = [
     (ingest_sql, "triage_documents"), (ingest_sql, "parse_landed_votings"), (ingest_sql, "parse_landed_rosters"),
     (ingest_sql, "merge_landed_votings"), (ingest_sql, "land_raw_documents"), (pipeline_sql, "build_silver"),
     (pipeline_sql, "build_gold"), (pipeline_sql, "raw_to_gold"), (streaming_sql, "stream_silver_votes"),
-    (streaming_sql, "stream_party_lines"), (similarity_sql, "member_similarity_topk"),
+    (streaming_sql, "stream_party_lines"), (streaming_sql, "stream_landing_triage"), (similarity_sql, "member_similarity_topk"),
     (similarity_sql, "similar_member_pairs"),
 ]
 
