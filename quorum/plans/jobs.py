@@ -14,8 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum import sources
-from quorum.operators import gold, ingest, quality, reports, silver, sketches, summaries
+from quorum.operators import (
+    gold,
+    graphs,
+    ingest,
+    positions,
+    prediction,
+    quality,
+    reports,
+    silver,
+    similarity,
+    sketches,
+    summaries,
+)
 from quorum.plans import pipeline
+from quorum.streaming import landing
+from quorum.streaming import votings as sv
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -351,21 +365,18 @@ def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def member_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
     """For every pair of members in a term, how often they cast the same vote when both voted."""
-    from quorum.operators import similarity
 
     return similarity.member_pair_agreement(_electronic(spark, root))
 
 
 def member_similarity_topk(spark: SparkSession, root: str) -> DataFrame:
     """For each member, the five members of the same term who voted most like them."""
-    from quorum.operators import similarity
 
     return similarity.member_similarity_topk(similarity.member_pair_agreement(_electronic(spark, root)))
 
 
 def similar_member_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of members of a term whose sets of cast votes are nearly identical."""
-    from quorum.operators import similarity
 
     return similarity.similar_member_pairs(_electronic(spark, root))
 
@@ -375,14 +386,12 @@ def similar_member_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def ideal_points(spark: SparkSession, root: str) -> DataFrame:
     """One-dimensional voting position of each member per term."""
-    from quorum.operators import positions
 
     return positions.ideal_points(_electronic(spark, root), _mps(spark, root))
 
 
 def member_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of members of each term by their voting records."""
-    from quorum.operators import positions
 
     return positions.member_clusters(_electronic(spark, root), _mps(spark, root))
 
@@ -392,21 +401,18 @@ def member_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_term_identity(spark: SparkSession, root: str) -> DataFrame:
     """Member identities across terms, linking roster entries despite surname changes."""
-    from quorum.operators import graphs
 
     return graphs.cross_term_identity(_mps(spark, root))
 
 
 def agreement_communities(spark: SparkSession, root: str) -> DataFrame:
     """Voting blocs: connected groups of members who agree on at least 80% of shared votes."""
-    from quorum.operators import graphs, similarity
 
     return graphs.agreement_communities(similarity.member_pair_agreement(_electronic(spark, root)))
 
 
 def ballot_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted ballot of each electronic ballot of term 10, learned from terms 1 to 9."""
-    from quorum.operators import prediction
 
     return prediction.ballot_prediction(_electronic(spark, root))
 
@@ -421,7 +427,6 @@ def _single_file_glob(path: str) -> str:
 
 def stream_silver_votes(spark: SparkSession, root: str) -> DataFrame:
     """Stream the votings into silver ballots (upsert per file) and return the current ballots."""
-    from quorum.streaming import votings as sv
 
     out = output_root(spark, "stream-votes")
     stream = sv.read_votings_stream(spark, _single_file_glob(f"{root}/votings.parquet"))
@@ -431,7 +436,6 @@ def stream_silver_votes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_party_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stream the votings into party lines (re-fetched votings replace theirs) and return them."""
-    from quorum.streaming import votings as sv
 
     out = output_root(spark, "stream-lines")
     stream = sv.read_votings_stream(spark, _single_file_glob(f"{root}/votings.parquet"))
@@ -441,7 +445,6 @@ def stream_party_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_landing_triage(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed files and return files and bytes per landing day and triage status."""
-    from quorum.streaming import landing
 
     out = output_root(spark, "stream-landing")
     stream = landing.read_landing_stream(spark, _single_file_glob(f"{root}/landed_files.parquet"))

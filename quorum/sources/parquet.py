@@ -1,4 +1,8 @@
-"""Silver and gold tables as Snappy Parquet partitioned by term."""
+"""Silver and gold tables as Snappy Parquet partitioned by term.
+
+A table lives at `<root>/<name>`; every write adds a new version folder there
+and readers see the newest finished one, so replacing a table deletes nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.schemas import TABLE_SCHEMAS
+from quorum.sources.folders import latest_finished, new_version_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,25 +24,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     empty table readable and restores `term` to its place.
     """
     schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    current = latest_finished(table_path(root, name), "version")
+    if current is None:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(current)
     return df.select(*schema.fieldNames())
 
 
-def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace a whole table with Snappy Parquet partitioned by term.
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Replace a whole table with Snappy Parquet partitioned by term; return the new version's folder.
 
-    The rows are rebalanced on `term` first so each term folder gets a few
-    well-sized files rather than one file per input task; AQE splits skewed terms.
+    The rows go to a new version folder, which readers take once it is finished:
+    every term is replaced, terms absent from the input disappear, and earlier
+    versions stay on storage untouched.  The rows are rebalanced on `term` first
+    so each term folder gets a few well-sized files rather than one file per
+    input task; AQE splits skewed terms.
     """
     schema = TABLE_SCHEMAS[name]
+    path = new_version_path(table_path(root, name))
     (
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         .hint("rebalance", "term")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy("term")
-        .parquet(table_path(root, name))
+        .parquet(path)
     )
+    return path
 
 
 def written_counts(spark: SparkSession, root: str, names) -> DataFrame:

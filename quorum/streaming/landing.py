@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum import schemas
 from quorum.functions import triage_status
+from quorum.sources.folders import batch_attempt_path, finished_batches, mark_finished
 
 COUNTS = schemas.ddl("day date, status string, n_files bigint, n_bytes bigint")
 
@@ -32,15 +33,21 @@ def triage_counts(files: DataFrame) -> DataFrame:
 
 
 def start_landing_triage(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep `out_path` equal to the counts of all files seen so far.
+    """Keep the counts of all files seen so far under `out_path`.
 
     The aggregation state lives in the checkpoint with no watermark, so a file
-    landing late for its day still counts there; each batch rewrites the small
-    result table whole (complete mode), and a restart resumes from the state.
+    landing late for its day still counts there.  Each batch writes the whole
+    small result (complete mode) to a fresh `batch=<id>/attempt=<id>` folder, and
+    readers take the latest finished batch, so nothing is deleted; a restart
+    resumes from the state.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        attempt = batch_attempt_path(out_path, batch_id)
+        if attempt is None:
+            return
+        batch.write.parquet(f"{attempt}/counts")
+        mark_finished(attempt)
 
     writer = triage_counts(stream).writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -48,4 +55,9 @@ def start_landing_triage(stream: DataFrame, out_path: str, checkpoint: str, avai
 
 
 def read_triage_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(COUNTS).parquet(out_path)
+    """Counts of the latest finished batch: the totals over every file seen so far."""
+    attempts = finished_batches(out_path)
+    if not attempts:
+        return spark.createDataFrame([], COUNTS)
+    latest = max(attempts, key=lambda path: int(path.split("batch=")[1].split("/")[0]))
+    return spark.read.schema(COUNTS).parquet(f"{latest}/counts")

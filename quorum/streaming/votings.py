@@ -2,11 +2,12 @@
 
 Documents arrive in any order, late ones included; a file fetched again replaces
 its earlier version.  Each micro-batch keeps the latest fetch per path within
-the batch and appends, under `batch=<id>`, that version's ballots (and, when
-asked, its club lines) tagged with `(source_path, fetched_at)`, plus a row per
-version.  Writing to a folder named by the batch id with overwrite makes a
-replayed batch (after a restart) replace its own output, so nothing is lost or
-counted twice.  Readers resolve the current version per path: the greatest
+the batch and appends, under `batch=<id>/attempt=<id>`, that version's ballots
+(and, when asked, its club lines) tagged with `(source_path, fetched_at)`, plus
+a row per version.  A batch replayed after a restart is skipped when a finished
+attempt of it exists and written to a fresh attempt folder otherwise; readers
+take one finished attempt per batch, so nothing is lost, counted twice or
+deleted.  Readers resolve the current version per path: the greatest
 `fetched_at`, copies seen in several batches taken from the first batch only.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum import schemas
 from quorum.operators import gold, silver
+from quorum.sources.folders import batch_attempt_path, finished_batches, mark_finished
 
 VERSIONS = schemas.ddl("source_path string, fetched_at timestamp, batch int")
 TAGGED_VOTES = schemas.ddl(
@@ -33,15 +35,19 @@ def read_votings_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def _write_batch(out_root: str, with_lines: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = silver.latest_documents(batch).persist()
+        attempt = batch_attempt_path(out_root, batch_id)
+        if attempt is None:
+            return
+        docs = silver.latest_documents(batch).withColumn("batch", F.lit(batch_id).cast("int")).persist()
         try:
-            folder = f"batch={batch_id}"
-            docs.select("source_path", "fetched_at").write.mode("overwrite").parquet(f"{out_root}/versions/{folder}")
-            silver.votes(docs, "source_path", "fetched_at").write.mode("overwrite").parquet(f"{out_root}/ballots/{folder}")
+            docs.select("source_path", "fetched_at", "batch").write.parquet(f"{attempt}/versions")
+            silver.votes(docs, "source_path", "fetched_at", "batch").write.parquet(f"{attempt}/ballots")
             if with_lines:
-                tagged = silver.votes(docs.where(F.col("kind") == schemas.ELECTRONIC), "source_path", "fetched_at")
-                lines = gold.party_lines(tagged, carry=("source_path", "fetched_at"))
-                lines.write.mode("overwrite").partitionBy("term").parquet(f"{out_root}/lines/{folder}")
+                tagged = silver.votes(docs.where(F.col("kind") == schemas.ELECTRONIC), "source_path", "fetched_at", "batch")
+                lines = gold.party_lines(tagged, carry=("source_path", "fetched_at", "batch"))
+                lines.write.partitionBy("term").parquet(f"{attempt}/lines")
+            # the attempt's own marker, written last: readers only take finished attempts
+            mark_finished(attempt)
         finally:
             docs.unpersist()
 
@@ -55,18 +61,36 @@ def start_votings_upsert(stream: DataFrame, out_root: str, checkpoint: str, with
     return writer.start()
 
 
+def _read_part(spark: SparkSession, out_root: str, part: str, schema) -> DataFrame:
+    """One part (versions, ballots or lines) of every finished batch attempt.
+
+    Lines are partitioned by term inside each attempt, so each attempt is read
+    with its own base path and the attempts are unioned.
+    """
+    paths = [f"{attempt}/{part}" for attempt in finished_batches(out_root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    if "term" not in schema.fieldNames() or part != "lines":
+        return spark.read.schema(schema).parquet(*paths)
+    frames = [spark.read.schema(schema).option("basePath", path).parquet(path) for path in paths]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def current_versions(spark: SparkSession, out_root: str) -> DataFrame:
     """Per source path, the version that is current: latest fetch, earliest batch that holds it."""
     from pyspark.sql import Window
 
-    versions = spark.read.schema(VERSIONS).parquet(f"{out_root}/versions")
+    versions = _read_part(spark, out_root, "versions", VERSIONS)
     w = Window.partitionBy("source_path").orderBy(F.col("fetched_at").desc(), F.col("batch").asc())
     return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
 def current_votes(spark: SparkSession, out_root: str) -> DataFrame:
     """Silver ballots of the current version of every streamed document."""
-    ballots = spark.read.schema(TAGGED_VOTES).parquet(f"{out_root}/ballots")
+    ballots = _read_part(spark, out_root, "ballots", TAGGED_VOTES)
     current = ballots.join(current_versions(spark, out_root), ["source_path", "fetched_at", "batch"], "left_semi")
     return current.select(*schemas.VOTES.fieldNames())
 
@@ -77,6 +101,6 @@ def current_party_lines(spark: SparkSession, out_root: str) -> DataFrame:
     fields = list(schemas.PARTY_LINES.fields) + list(tagged.fields)
     from pyspark.sql import types as T
 
-    lines = spark.read.schema(T.StructType(fields)).parquet(f"{out_root}/lines")
+    lines = _read_part(spark, out_root, "lines", T.StructType(fields))
     current = lines.join(current_versions(spark, out_root), ["source_path", "fetched_at", "batch"], "left_semi")
     return current.select(*schemas.PARTY_LINES.fieldNames())
