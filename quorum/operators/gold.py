@@ -39,11 +39,13 @@ def electronic_ballots_from_docs(docs: DataFrame, kind: str = schemas.ELECTRONIC
 def electronic_ballots(votes: DataFrame, meta: DataFrame, kind: str = schemas.ELECTRONIC) -> DataFrame:
     """Silver ballots restricted to electronic votings, with their date, title and topic.
 
-    The result is hash-partitioned on the voting key, which every per-voting step
-    downstream (tallies, own and other clubs' lines) reuses.
+    The ballots are hash-partitioned on the voting key before the join: the header
+    side is broadcast when Spark finds it small and otherwise shuffled alone to
+    match, and every per-voting step downstream (tallies, own and other clubs'
+    lines) reuses the same partitioning.
     """
     electronic = meta.where(F.col("kind") == F.lit(kind)).select(*VK, "date", "title", "topic")
-    return votes.join(electronic, VK, "inner").repartition(*VK)
+    return votes.repartition(*VK).join(electronic, VK, "inner")
 
 
 TALLY_COLUMNS = [
