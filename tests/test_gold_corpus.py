@@ -88,3 +88,13 @@ def test_mp_vs_all_parties(tables):
         (6, None, "B"): (0, 1, 2), (6, None, None): (1, 1, 1),
     }
     assert got == expected
+
+
+def test_strict_lines_and_silver_facade(spark, tables):
+    strict = {(r.vote_id, r.evaluated_club): r.evaluated_line for r in gold.strict_lines(tables["gold"].party_lines).collect()}
+    assert strict == {(1, "B"): "NO", (1, None): "YES", (2, "B"): "YES", (3, "B"): "ABSTAIN"}
+    votings, rosters = corpus.frames(spark)
+    s = silver.Silver(votings, rosters)
+    assert s.mps.count() == 5 and s.voting_meta.count() == 5 and s.votes.count() == 21 and s.votes_on_list.count() == 3
+    assert s.electronic_docs().count() == 4
+    assert s.electronic_votes().count() == 17
