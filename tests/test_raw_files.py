@@ -36,6 +36,13 @@ def test_silver_from_raw_json(spark, scratch):
         rosters.groupBy("source_path").agg(F.to_json(F.collect_list(F.struct(*schemas.RAW_ROSTER.fieldNames()))).alias("text"))
         .select(F.col("source_path").alias("path"), "text")
     )
+    # made-up broken files: a cut-off document and a bare ballot array; neither may reach silver
+    broken = spark.createDataFrame(
+        [("raw/votings/9/proceeding/term9_proceeding1_vote8.json", '{"votes":'),
+         ("raw/votings/9/proceeding/term9_proceeding1_vote9.json", '[{"MP": 1, "club": "A", "vote": "YES"}]')],
+        "path string, text string",
+    )
+    texts = texts.unionByName(broken)
     raw = f"{scratch}/raw"
     files = texts.withColumn("size_bytes", F.length("text").cast("long")).withColumn("landed_at", F.lit(dt.datetime(2020, 1, 1)))
     sources.land_raw_documents(files.where(F.col("path").contains("/votings/")), f"{raw}/votings")
