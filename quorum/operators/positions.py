@@ -99,22 +99,23 @@ def gram_entries(ballots: DataFrame, chunk_votings: int = 1024) -> tuple[DataFra
 
 
 def _top_axes(pdf: pd.DataFrame, n_axes: int):
-    """Members, their scores on the first `n_axes` axes (scaled by sqrt(m)), and the sign flag rows."""
+    """Sorted member numbers and their coordinates on the first `n_axes` principal axes,
+    scaled by sqrt(members), the first axis signed so the largest roster club's mean is non-negative."""
     mem = pdf[pdf["kind"] == "member"]
     members = np.sort(mem["mp_id"].to_numpy())
-    index = {mp: n for n, mp in enumerate(members)}
     m = len(members)
-    g = np.zeros((m, m))
+    gram = pdf[pdf["kind"] == "gram"]
+    i, k, val = gram["i"].to_numpy(), gram["k"].to_numpy(), gram["g"].to_numpy()
+    scalar = i == -1
+    linear = (k == -1) & ~scalar
+    pair = (k != -1) & ~scalar
+    s = float(val[scalar].sum())
     r = np.zeros(m)
-    s = 0.0
-    for i, k, val in pdf[pdf["kind"] == "gram"][["i", "k", "g"]].itertuples(index=False):
-        if i == -1:
-            s = val
-        elif k == -1:
-            r[index[i]] = val
-        else:
-            g[index[i], index[k]] = val
-            g[index[k], index[i]] = val
+    r[np.searchsorted(members, i[linear])] = val[linear]
+    g = np.zeros((m, m))
+    a, b = np.searchsorted(members, i[pair]), np.searchsorted(members, k[pair])
+    g[a, b] = val[pair]
+    g[b, a] = val[pair]
     g = g - r[:, None] - r[None, :] + s
     _, vecs = np.linalg.eigh(g)
     axes = vecs[:, ::-1][:, :n_axes] * np.sqrt(m)
