@@ -19,7 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum import schemas
 from quorum.operators import gold, silver
-from quorum.sources.folders import batch_attempt_path, finished_batches, mark_finished
+from quorum.sources.folders import (
+    batch_attempt_path,
+    finished_batch_attempts,
+    latest_finished,
+    mark_finished,
+    new_folder_name,
+)
 
 VERSIONS = schemas.ddl("source_path string, fetched_at timestamp, batch int")
 TAGGED_VOTES = schemas.ddl(
@@ -61,13 +67,22 @@ def start_votings_upsert(stream: DataFrame, out_root: str, checkpoint: str, with
     return writer.start()
 
 
+def _sources(out_root: str) -> list[str]:
+    """Folders holding the current state: the latest finished snapshot, if any, and every
+    finished batch attempt after the batches it covers."""
+    snapshot = latest_finished(out_root, "snapshot")
+    covered = int(snapshot.rsplit("-upto", 1)[1]) if snapshot else -1
+    later = [path for batch_id, path in finished_batch_attempts(out_root) if batch_id > covered]
+    return ([snapshot] if snapshot else []) + later
+
+
 def _read_part(spark: SparkSession, out_root: str, part: str, schema) -> DataFrame:
-    """One part (versions, ballots or lines) of every finished batch attempt.
+    """One part (versions, ballots or lines) of the snapshot and of every later batch.
 
-    Lines are partitioned by term inside each attempt, so each attempt is read
-    with its own base path and the attempts are unioned.
+    Lines are partitioned by term inside each folder, so each is read with its
+    own base path and the folders are unioned.
     """
-    paths = [f"{attempt}/{part}" for attempt in finished_batches(out_root)]
+    paths = [f"{folder}/{part}" for folder in _sources(out_root)]
     if not paths:
         return spark.createDataFrame([], schema)
     if "term" not in schema.fieldNames() or part != "lines":
@@ -104,3 +119,35 @@ def current_party_lines(spark: SparkSession, out_root: str) -> DataFrame:
     lines = _read_part(spark, out_root, "lines", T.StructType(fields))
     current = lines.join(current_versions(spark, out_root), ["source_path", "fetched_at", "batch"], "left_semi")
     return current.select(*schemas.PARTY_LINES.fieldNames())
+
+
+def compact_votings_stream(spark: SparkSession, out_root: str, with_lines: bool = False) -> str | None:
+    """Write the current versions, ballots (and lines) as a snapshot covering every finished
+    batch so far, so readers stop resolving superseded versions.
+
+    The snapshot is a new folder marked finished last; batches after it are still
+    read on top of it.  Nothing is deleted: earlier folders simply stop being
+    read, and their removal is left to storage retention.  Returns the snapshot
+    folder, or None when no batch has finished.
+    """
+    attempts = finished_batch_attempts(out_root)
+    if not attempts:
+        return None
+    upto = attempts[-1][0]
+    versions = current_versions(spark, out_root)
+    ballots = _read_part(spark, out_root, "ballots", TAGGED_VOTES).join(
+        versions, ["source_path", "fetched_at", "batch"], "left_semi"
+    )
+    snapshot = f"{out_root.rstrip('/')}/{new_folder_name('snapshot')}-upto{upto}"
+    versions.write.parquet(f"{snapshot}/versions")
+    ballots.write.parquet(f"{snapshot}/ballots")
+    if with_lines:
+        from pyspark.sql import types as T
+
+        fields = list(schemas.PARTY_LINES.fields) + list(VERSIONS.fields)
+        lines = _read_part(spark, out_root, "lines", T.StructType(fields)).join(
+            versions, ["source_path", "fetched_at", "batch"], "left_semi"
+        )
+        lines.write.partitionBy("term").parquet(f"{snapshot}/lines")
+    mark_finished(snapshot)
+    return snapshot

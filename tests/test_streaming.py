@@ -38,3 +38,30 @@ def test_upsert_across_batches_and_restart(spark, scratch):
     want_lines = sorted(map(tuple, gold.party_lines(gold.electronic_ballots_from_docs(docs)).collect()), key=str)
     got_lines = sorted(map(tuple, sv.current_party_lines(spark, out).collect()), key=str)
     assert got_lines == want_lines
+
+
+
+def test_compaction_keeps_the_current_state(spark, scratch):
+    votings, _ = corpus.frames(spark)
+    later = dt.datetime(2021, 1, 1)
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run(frame):
+        frame.coalesce(1).write.mode("append").parquet(land)
+        stream = spark.readStream.schema(schemas.VOTINGS).parquet(land)
+        sv.start_votings_upsert(stream, out, ckpt, with_lines=True).awaitTermination()
+
+    def state():
+        return sorted(map(tuple, sv.current_votes(spark, out).collect()), key=str), sorted(
+            map(tuple, sv.current_party_lines(spark, out).collect()), key=str
+        )
+
+    run(votings)
+    run(votings.where("votingNumber = 2").withColumn("fetched_at", F.lit(later)).withColumn("votes", F.slice("votes", 1, 3)))
+    before = state()
+    assert sv.compact_votings_stream(spark, out, with_lines=True) is not None
+    assert state() == before
+    # a batch after the snapshot still replaces what the snapshot holds
+    run(votings.where("votingNumber = 1").withColumn("fetched_at", F.lit(later)).withColumn("votes", F.slice("votes", 1, 2)))
+    votes_after, _ = state()
+    assert len(votes_after) == len(before[0]) - 4
