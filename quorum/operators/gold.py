@@ -31,9 +31,19 @@ def electronic_ballots_from_docs(docs: DataFrame, kind: str = schemas.ELECTRONIC
     """Silver ballots of documents whose kind is exactly `kind`, with date, title and topic.
 
     The header fields travel with each ballot through the explode, so no join with
-    the header table is needed.
+    the header table is needed; `source_path` travels too, so per-document windows
+    reuse the documents' partitioning.
     """
-    return silver.votes(docs.where(F.col("kind") == F.lit(kind)), "date", "title", "topic")
+    return silver.votes(docs.where(F.col("kind") == F.lit(kind)), "date", "title", "topic", "source_path")
+
+
+def document_keys(ballots: DataFrame) -> list[str]:
+    """Keys naming a ballot's document: the voting key, and the path when the frame carries it.
+
+    A path names one document and a voting key one current document, so grouping
+    on both gives the voting's groups while keeping the documents' partitioning.
+    """
+    return VK + (["source_path"] if "source_path" in ballots.columns else [])
 
 
 def electronic_ballots(votes: DataFrame, meta: DataFrame, kind: str = schemas.ELECTRONIC) -> DataFrame:
@@ -129,7 +139,7 @@ def with_own_line(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
     get no own line.  `_group_party_line_strict` keeps every group's strict line,
     the NULL club's included, for pairing with other clubs.
     """
-    w = Window.partitionBy(*VK, "club_at_vote")
+    w = Window.partitionBy(*document_keys(ballots), "club_at_vote")
     tallied = ballots.select("*", *[e.over(w).alias(n) for n, e in _tally_aggregates().items()])
     lined = with_lines(tallied, threshold)
     no_club = F.col("club_at_vote").isNull()
@@ -197,7 +207,7 @@ def mp_vs_all_parties(ballots: DataFrame, mps: DataFrame, threshold: float = 70.
     owned = with_own_line(ballots, threshold)
     line = F.struct(F.col("club_at_vote").alias("club"), F.col("_group_party_line_strict").alias("line"))
     voting_lines = F.collect_set(F.when(F.col("_group_party_line_strict").isNotNull(), line)).over(
-        Window.partitionBy(*VK)
+        Window.partitionBy(*document_keys(ballots))
     )
     pairs = owned.select(
         "term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", voting_lines.alias("lines")

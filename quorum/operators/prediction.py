@@ -26,7 +26,9 @@ def context(ballots: DataFrame) -> DataFrame:
     previous and next ballot labels within the same block of votings of a sitting
     (NONE at the ends), and the tenth of the member's other ballots of the term
     that were ABSENT."""
-    club = Window.partitionBy(*VK, "club_at_vote")
+    from quorum.operators.gold import document_keys
+
+    club = Window.partitionBy(*document_keys(ballots), "club_at_vote")
     v = F.col("vote_normalized")
     others = {x: F.count(F.when(v == x, 1)).over(club) - F.when(v == x, 1).otherwise(0) for x in LABELS}
     with_counts = ballots.select("*", *[c.alias(f"_n_{x}") for x, c in others.items()])
@@ -49,7 +51,7 @@ def context(ballots: DataFrame) -> DataFrame:
     other_total = F.col("_m_total") - F.lit(1)
     absent_share = F.coalesce(F.try_divide(other_absent.cast("double"), other_total.cast("double")), F.lit(0.0))
     return with_counts.select(
-        *ballots.columns,
+        *[c for c in ballots.columns if c != "source_path"],
         plurality.alias("plurality"),
         F.coalesce(F.lag(v).over(ordered), F.lit("NONE")).alias("prev"),
         F.coalesce(F.lead(v).over(ordered), F.lit("NONE")).alias("next"),
