@@ -30,3 +30,15 @@ def test_term_filter_prunes_written_partitions(spark, data_dir, scratch, capsys)
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(term" in plan and "= 3)" in plan
     assert set(r.term for r in df.select("term").distinct().collect()) <= {3}
+
+
+def test_latest_fetch_collapses_copies_before_the_shuffle(spark, data_dir, capsys):
+    from quorum import sources
+    from quorum.operators import silver
+
+    silver.latest_documents(sources.votings(spark, f"{data_dir}/sf0.001")).explain("formatted")
+    header = capsys.readouterr().out.split("\n\n")[0]
+    lines = header.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    # a partial aggregate sits below (after, in the printed tree) the exchange
+    assert any("Aggregate" in line for line in lines[exchange + 1 :])
