@@ -65,3 +65,17 @@ def test_landing_monitor_counts_late_files_in_their_day(spark, scratch):
         landing.start_landing_triage(landing.read_landing_stream(spark, land), out, ckpt).awaitTermination()
     got = {(r.day, r.status): (r.n_files, r.n_bytes) for r in landing.read_triage_counts(spark, out).collect()}
     assert got == {(dt.date(2020, 1, 1), "processed"): (2, 27), (dt.date(2020, 1, 2), "error"): (1, 1)}
+
+
+def test_club_loyalty_summary_matches_careers(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    career = jobs.mp_career(spark, root).toPandas()
+    got = {(r.term, r.club_end_of_term): r for r in jobs.club_loyalty_summary(spark, root).collect()}
+    career["club"] = career.club_end_of_term.fillna("<no club>")
+    assert len(got) == career.groupby(["term", "club"]).ngroups
+    for (term, club), g in career.groupby(["term", "club"]):
+        r = got[(term, None if club == "<no club>" else club)]
+        assert r.n_members == len(g)
+        assert r.n_below_threshold == int((g.loyalty_simple_voted_pct < 80).sum())
+        mean = g.loyalty_simple_voted_pct.mean()
+        assert (r.mean_loyalty_simple_voted_pct is None and mean != mean) or abs(r.mean_loyalty_simple_voted_pct - mean) < 1e-9
