@@ -305,3 +305,16 @@ SELECT source_path, count(*) AS n_rows, count(DISTINCT fetched_at) AS n_versions
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
        count(DISTINCT coalesce(to_json(votes)::VARCHAR, 'null')) > 1 AS ballots_changed
 FROM votings GROUP BY ALL HAVING count(*) > 1"""
+
+SITTING_SUMMARY = (
+    _DOCS
+    + """
+SELECT t_term AS term, t_sitting AS sitting, count(*) AS n_votings,
+       count(*) FILTER (WHERE kind = 'ELECTRONIC') AS n_electronic,
+       min(left(date, 10)) AS first_date, max(left(date, 10)) AS last_date,
+       CAST(sum(coalesce(len(votes), 0)) AS BIGINT) AS n_ballots,
+       avg(CASE WHEN coalesce(len(votes), 0) = 0 THEN NULL
+                ELSE len(list_filter(votes, lambda b: b.vote IN ('YES','NO','ABSTAIN')))::DOUBLE / len(votes)::DOUBLE * 100.0 END)
+         AS mean_turnout_pct
+FROM docs GROUP BY ALL"""
+)

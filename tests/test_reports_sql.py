@@ -15,7 +15,7 @@ NAMES = [
     "list_vote_results", "person_careers", "silver_mps", "silver_votes_on_list", "lowest_attendance",
     "preview_party_cohesion", "preview_voted_facts", "vote_label_profile", "late_documents", "daily_participation",
     "club_switchers", "club_sizes", "top_rebels", "club_pair_agreement", "member_loyalty_change",
-    "duplicate_voting_documents",
+    "duplicate_voting_documents", "sitting_summary",
 ]
 
 
