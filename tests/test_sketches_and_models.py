@@ -79,3 +79,13 @@ def test_club_loyalty_summary_matches_careers(spark, data_dir):
         assert r.n_below_threshold == int((g.loyalty_simple_voted_pct < 80).sum())
         mean = g.loyalty_simple_voted_pct.mean()
         assert (r.mean_loyalty_simple_voted_pct is None and mean != mean) or abs(r.mean_loyalty_simple_voted_pct - mean) < 1e-9
+
+
+def test_sql_over_tables_agrees_with_the_summary_job(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    via_sql = {(r.term, r.club_at_vote): (r.n_votings, r.mean_cohesion_voted) for r in jobs.sql_over_tables(spark, root).collect()}
+    summary = {(r.term, r.club_at_vote): (r.n_votings, r.mean_cohesion_voted) for r in jobs.club_cohesion_summary(spark, root).collect()}
+    assert via_sql.keys() == summary.keys()
+    for key, (n, mean) in summary.items():
+        assert via_sql[key][0] == n
+        assert (mean is None and via_sql[key][1] is None) or abs(via_sql[key][1] - mean) < 1e-9
