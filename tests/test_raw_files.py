@@ -85,3 +85,20 @@ def test_member_never_voting_on_strict_lines_has_null_agreement(spark):
     g = gold.Gold(gold.electronic_ballots_from_docs(silver.latest_documents(absent)), silver.mps(rosters))
     mp5 = [r for r in g.mp_vs_all_parties.join(silver.mps(rosters).where("mp_id = 5").select("person_id"), "person_id").collect()]
     assert mp5 and all(r.n_compared == 0 and r.agreement_pct is None for r in mp5)
+
+
+def test_rerun_gives_the_same_tables_and_keeps_old_versions(spark, scratch):
+    import os
+
+    votings, rosters = corpus.frames(spark)
+    first = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
+    facts = sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str)
+    second = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
+    assert first == second
+    assert sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str) == facts
+    # the first run's version is still on storage; readers see only the newest
+    assert len([d for d in os.listdir(f"{scratch}/gold/loyalty_facts") if d.startswith("version=")]) == 2
+    names = pipeline.register_tables(spark, f"{scratch}/silver", f"{scratch}/gold")
+    assert len(names) == 8
+    assert spark.sql("SELECT count(*) AS n FROM loyalty_facts").first().n == 17
+    assert spark.sql("SELECT count(*) AS n FROM party_lines WHERE party_line_strict IS NOT NULL").first().n == 4
