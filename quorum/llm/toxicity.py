@@ -2,8 +2,8 @@
 
 Many weak voters look at each text: word lists in several languages, patterns, and words
 and word stems that labelled examples tie to toxic texts.  A generative label model
-estimates how often each voter is right and how far voters repeat one another, without
-labels, and turns their votes into probabilities.  A linear classifier over hashed words
+estimates how often each voter is right and how far voters repeat one another, starting
+from their record on labelled examples, and turns their votes into probabilities.  A linear classifier over hashed words
 and stems learns from those, so that it also knows words that no voter does.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.stored import stored
-from quorum.llm.words import slices, slots, word_reader
+from quorum.llm.words import shingles, slices, slots, word_reader
 
 FEATURE_BITS = 20
 STEMS = (4, 5)
@@ -61,28 +61,29 @@ def _features(found, used: np.ndarray | None = None) -> tuple[np.ndarray, np.nda
     return both >> FEATURE_BITS, both & ((1 << FEATURE_BITS) - 1)
 
 
-def label_model(votes: np.ndarray, prior: float, accuracy: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Probability that each row is positive, from a rows x voters matrix of 0 and 1.
+def label_model(votes: np.ndarray, prior: float, accuracy: np.ndarray, trust: float = 10, rounds: int = 25) -> np.ndarray:
+    """Probability that each row is positive, from a rows x voters matrix of 1 (a vote for it) and 0 (none).
 
-    Expectation maximisation over the rates at which each voter fires on positive and on
-    negative rows.  `accuracy` (2 x voters) has the first guess of these rates.  In each round,
-    the correlation that voters keep when the label is known lowers their say: voters that
-    always fire together count as one.
+    Expectation maximisation over the voters' accuracies: how often a row is positive when the
+    voter fires.  A voter that does not fire says nothing, as most know one language or one
+    word.  `accuracy` is the first guess and counts as `trust` votes throughout.  In each round, the correlation that voters keep
+    when the label is known lowers the say of those that fire together: if they always do, they
+    count as one.
     """
-    fire = np.clip(accuracy, 1e-4, 1 - 1e-4)
-    say = np.ones(votes.shape[1])
-    belief = np.zeros(len(votes))
+    odds = lambda p: np.log(p / (1 - p))
+    say, fires = votes, votes.sum(axis=0)
+    accuracy = guess = np.clip(accuracy, 0.01, 0.99)
+    belief = np.full(len(votes), prior)
     for _ in range(rounds):
-        yes = np.log(fire[0] / fire[1]) * say
-        no = np.log((1 - fire[0]) / (1 - fire[1])) * say
-        belief = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + votes @ (yes - no) + no.sum(), -30, 30)))
-        sums = np.array([belief.sum(), (1 - belief).sum()]) + 2
-        fire = np.clip((np.stack([belief @ votes, (1 - belief) @ votes]) + np.array([[1.0], [0.02]])) / sums[:, None], 1e-4, 1 - 1e-4)
-        rest = votes - np.outer(belief, fire[0]) - np.outer(1 - belief, fire[1])
+        belief = 1 / (1 + np.exp(-np.clip(odds(prior) + say @ (odds(accuracy) - odds(prior)), -30, 30)))
+        hits = belief @ votes
+        accuracy = np.clip((hits + trust * guess) / (fires + trust), 0.01, 0.99)
+        positive, negative = hits / max(belief.sum(), 1e-9), (fires - hits) / max((1 - belief).sum(), 1e-9)
+        rest = votes - np.outer(belief, positive) - np.outer(1 - belief, negative)
         spread = rest.T @ rest / len(votes)
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
         related = np.clip(spread / np.outer(scale, scale), 0, 1)
-        say = 1 / np.where(related > 0.2, related, 0).sum(axis=1).clip(1)
+        say = votes / np.maximum(votes @ related, 1)
     return belief
 
 
@@ -90,7 +91,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     """Fit a model on at most about `fit_rows` documents that `labels` (`doc_id`, `toxic`) covers.
 
     The sample is drawn by a hash of doc_id.  Of labels that repeat a doc_id, the greatest
-    counts; null labels don't.  Without labelled examples of both kinds, the insult lists and
+    counts; null labels don't, and texts that share their
+    least or greatest hash of five words, as most near copies do, count once.  Without labelled examples of both kinds, the insult lists and
     patterns vote alone, with a prior of one text in twenty.
     """
     labels = stored(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
@@ -98,17 +100,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20)))
     text = F.coalesce("text", F.lit(""))
     signs = F.array(*[text.rlike(p).cast("int") for p in PATTERNS.values()])
-    rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", signs.alias("signs"), F.lower(text).alias("text"))
+    rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", signs.alias("signs"), F.lower(text).alias("text")).distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_reader(STEMS)
         for batch in batches:
             for at, own in slices(batch.column(2)):
-                owner, slot = _features(words(own))
+                found = words(own)
+                runs = shingles(found, 5)
+                last = len(runs.hashes) - 1
+                ends = [np.append(runs.hashes, 0)[at].view(np.int64) for at in (runs.first[:-1], np.maximum(runs.first[1:] - 1, 0))] if last >= 0 else [np.zeros(len(own), np.int64)] * 2
+                owner, slot = _features(found)
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(own) + 1)), pa.int32()), pa.array(slot, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(own)) for c in batch.columns[:2]), lists], ["toxic", "signs", "slots"])
+                columns = [*(c.slice(at, len(own)) for c in batch.columns[:2]), lists, *map(pa.array, ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["toxic", "signs", "slots", "least", "greatest"])
 
-    table = rows.mapInArrow(read, "toxic int, signs array<int>, slots array<int>").toArrow().combine_chunks()
+    table = rows.mapInArrow(read, "toxic int, signs array<int>, slots array<int>, least bigint, greatest bigint").toArrow()
+    for end in ("least", "greatest"):
+        table = table.take(pa.array(np.sort(np.unique(table[end].to_numpy(), return_index=True)[1])))
     n, size = len(table), 1 << FEATURE_BITS
     if not n:
         return ToxicityModel(float(np.log(1 / 19)), np.zeros(size, np.float32))
@@ -122,8 +131,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     insults = [np.isin(slot, slots(words(pa.array([text])).hashes, FEATURE_BITS)) for text in INSULTS.values()]
     listed = np.stack([np.bincount(owner[hit], minlength=n) > 0 for hit in insults], axis=1).astype(np.float64)
     hits, total = np.bincount(slot[toxic[owner]], minlength=size), np.bincount(slot, minlength=size)
-    purity = (hits + 0.1) / (total + 2)
-    chosen = np.flatnonzero((hits >= 4) & (purity > 0.6))
+    purity = hits / np.maximum(total, 1)
+    chosen = np.flatnonzero((hits >= 6) & (purity > 0.9))
     chosen = chosen[np.argsort(-hits[chosen] * purity[chosen], kind="stable")][:MOST_VOTERS]
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
@@ -134,9 +143,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
 
     both = 0 < toxic.sum() < n
     prior = float(np.clip(toxic.mean(), 0.001, 0.5)) if both else 0.05
-    guess = listed.any(axis=1) | (terms.any(axis=1))
-    first = np.stack([(votes[guess].sum(axis=0) + 0.1) / (guess.sum() + 1), (votes[~guess].sum(axis=0) + 0.01) / ((~guess).sum() + 1)])
-    belief = label_model(votes, prior, first)
+    known = toxic if both else listed.any(axis=1)
+    belief = label_model(votes, prior, (known @ votes + prior) / (votes.sum(axis=0) + 1))
     return _classifier(owner, slot, belief, size)
 
 
