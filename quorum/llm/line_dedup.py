@@ -99,7 +99,7 @@ def deduplicate_lines(
 
     With the default bands, two lines of similarity 0.8 meet with a probability of 0.99.
     """
-    trimmed = lambda line: F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     lines = keyed.select("doc_id", "_key", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")).select(
         "doc_id", "_key", "line_no", trimmed(F.col("raw")).alias("text")
