@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quorum.functions import normalize_name
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected graph with the least vertex of its component.
 
     `edges` has string columns `src` and `dst`; the result has `vertex` and `label`.
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both.src == labels.vertex).select(F.col("dst").alias("vertex"), F.col("label").alias("offer"))
         best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
         updated = (
@@ -79,14 +79,15 @@ def cross_term_identity(mps: DataFrame) -> DataFrame:
     return resolved.join(sizes, "identity_id").select("term", "mp_id", "person_id", "identity_id", "group_size")
 
 
-def agreement_communities(pairs: DataFrame, min_pct: float = 80.0, min_both: int = 50) -> DataFrame:
+def agreement_communities(pairs: DataFrame, min_pct: float = 80.0, min_share: float = 0.1) -> DataFrame:
     """Voting blocs per term: connected groups of members whose pair agreement is at least
-    `min_pct` over at least `min_both` shared votings.
+    `min_pct` over at least a share `min_share` of the most votings that any pair of the term shares.
 
     Returns every member of a pair table with its bloc (the least member number in
     it) and the bloc's size; a member with no strong link is a bloc of its own.
     """
-    strong = pairs.where((F.col("n_both") >= min_both) & (F.col("agreement_pct") >= min_pct))
+    most = pairs.groupBy("term").agg(F.max("n_both").alias("most"))
+    strong = pairs.join(most, "term").where((F.col("n_both") >= min_share * F.col("most")) & (F.col("agreement_pct") >= min_pct))
     key = lambda term, mp: F.concat_ws(":", F.lpad(term.cast("string"), 6, "0"), F.lpad(mp.cast("string"), 10, "0"))
     edges = strong.select(key(F.col("term"), F.col("mp_id_a")).alias("src"), key(F.col("term"), F.col("mp_id_b")).alias("dst"))
     labels = connected_components(edges)

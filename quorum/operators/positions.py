@@ -132,15 +132,15 @@ def _scores(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _kmeans(points: np.ndarray, k: int, iterations: int = 50) -> np.ndarray:
-    """Lloyd's k-means with farthest-point initialisation (deterministic)."""
+def _kmeans(points: np.ndarray, k: int) -> np.ndarray:
+    """Lloyd's k-means with farthest-point initialisation (deterministic), until no centre moves."""
     centres = [points[np.argmax(np.linalg.norm(points - points.mean(axis=0), axis=1))]]
     while len(centres) < k:
         d = np.min([np.linalg.norm(points - c, axis=1) for c in centres], axis=0)
         centres.append(points[np.argmax(d)])
     c = np.array(centres)
     labels = np.zeros(len(points), dtype=int)
-    for _ in range(iterations):
+    while True:
         labels = np.argmin(((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
         new = np.array([points[labels == j].mean(axis=0) if (labels == j).any() else c[j] for j in range(k)])
         if np.allclose(new, c):

@@ -1,6 +1,6 @@
 """Raw documents and roster entries to the four silver tables.
 
-Voting documents are shuffled once, on the voting key and path, to keep the
+Voting documents are shuffled once, on their path, to keep the
 latest fetch of each file.  Every later per-document step (explode, own-club and
 cross-club lines) reuses that partitioning instead of shuffling ballots again.
 """
@@ -24,28 +24,20 @@ def keyed_documents(votings: DataFrame) -> DataFrame:
     )
 
 
-DOC_KEY = [*schemas.VK, "source_path"]
-
-
 def latest_documents(votings: DataFrame) -> DataFrame:
-    """One row per `source_path`: the fetch with the greatest `fetched_at`.
-
-    A later fetch overwrites the file in the landing folder, and rows equal in
-    path and fetch time are copies of one file, so exactly one row survives.
-    The pick is an aggregate (`max_by` on the fetch time) grouped by voting key
-    and path: its partial step runs before the shuffle, so copies and older
-    fetches collapse where they are read and even a file stored millions of
-    times moves as one row per task.  Each column is its own `max_by`, so columns
-    no later step uses are pruned before the scan; rows tied on the latest time
-    are copies, so the columns always come from one document.  The result is
-    hash-partitioned on (voting key, path), and later per-document steps group
-    on keys that start with those columns, so the documents are shuffled once.
+    """One row per `source_path`: the fetch with the greatest `fetched_at`, whatever its header says.
+
+    A later fetch overwrites the file in the landing folder, and rows equal in path and
+    fetch time are copies of one file, so exactly one row survives.  The partial aggregate
+    runs before the shuffle, so copies and older fetches collapse where they are read.  Each
+    column is its own `max_by`, so columns that no later step uses are pruned before the
+    scan.  The
+    result is partitioned on the path, which later per-document steps reuse.
     """
     keyed = keyed_documents(votings)
-    rest = [c for c in keyed.columns if c not in DOC_KEY and c != "fetched_at"]
+    rest = [c for c in keyed.columns if c not in ("source_path", "fetched_at")]
     picks = [F.max("fetched_at").alias("fetched_at")] + [F.max_by(c, "fetched_at").alias(c) for c in rest]
-    latest = keyed.groupBy(*DOC_KEY).agg(*picks)
-    return latest.select(*[c for c in keyed.columns])
+    return keyed.groupBy("source_path").agg(*picks).select(*keyed.columns)
 
 
 def voting_meta(docs: DataFrame) -> DataFrame:

@@ -119,6 +119,11 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.build_gold(spark, f"{out}/silver", f"{out}/gold")
 
 
+def raw_files_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Silver and gold tables from landed raw files alone; rows written per table and term."""
+    return pipeline.files_to_gold(spark, sources.landed_files(spark, root), output_root(spark, "files"))
+
+
 def raw_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Silver and gold in one call; rows written per table and term for all eight tables."""
     return pipeline.raw_to_gold(
@@ -341,8 +346,10 @@ def extract_votes_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_landed_votings(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted landed voting documents with header key, kind and ballot count."""
-    return ingest.parse_landed_votings(sources.landed_files(spark, root))[0]
+    """Accepted landed voting documents with header key, kind and ballot count; the rest go to a quarantine table."""
+    accepted, quarantine = ingest.parse_landed_votings(sources.landed_files(spark, root))
+    quarantine.write.parquet(output_root(spark, "quarantine"))
+    return accepted
 
 
 def parse_landed_rosters(spark: SparkSession, root: str) -> DataFrame:
@@ -351,8 +358,10 @@ def parse_landed_rosters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_landed_votings(spark: SparkSession, root: str) -> DataFrame:
-    """Winning version of each voting after upserting landed documents."""
-    return ingest.merge_landed_votings(sources.votings(spark, root), sources.landed_files(spark, root))
+    """Write the votings table with landed documents merged in; return the winning version of each voting."""
+    votings, files = sources.votings(spark, root), sources.landed_files(spark, root)
+    ingest.merged_votings(votings, files).write.parquet(output_root(spark, "votings"))
+    return ingest.merge_landed_votings(votings, files)
 
 
 def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:

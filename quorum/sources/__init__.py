@@ -1,6 +1,7 @@
 """Readers and writers: stored input tables, raw JSON files, silver and gold Parquet."""
 
 from quorum.sources.json_files import land_raw_documents, read_landed_texts, read_roster_json, read_votings_json
+from quorum.sources.json_files import read_json_texts, rosters_from_texts, votings_from_texts
 from quorum.sources.parquet import read_table, written_counts, write_table
 from quorum.sources.tables import landed_files, listings, read_input, rosters, votings
 
@@ -11,10 +12,13 @@ __all__ = [
     "read_input",
     "read_landed_texts",
     "read_roster_json",
+    "read_json_texts",
     "read_table",
+    "rosters_from_texts",
     "read_votings_json",
     "rosters",
     "votings",
+    "votings_from_texts",
     "write_table",
     "written_counts",
 ]

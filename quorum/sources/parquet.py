@@ -1,7 +1,7 @@
 """Silver and gold tables as Snappy Parquet partitioned by term.
 
-A table lives at `<root>/<name>`; every write adds a new version folder there
-and readers see the newest finished one, so replacing a table deletes nothing.
+A table lives at `<root>/<name>/term=<t>/`, as Spark reads and writes it anywhere.
+A finished table is never replaced or deleted: a new run takes a new root.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.schemas import TABLE_SCHEMAS
-from quorum.sources.folders import latest_finished, new_version_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,28 +19,20 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a silver or gold table with its declared schema, in its declared column order.
 
-    `term` comes back from the partition folders; declaring the schema keeps an
-    empty table readable and restores `term` to its place.
+    The schema keeps an empty table readable; a missing table is an error.
     """
     schema = TABLE_SCHEMAS[name]
-    current = latest_finished(table_path(root, name), "version")
-    if current is None:
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(current)
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace a whole table with Snappy Parquet partitioned by term; return the new version's folder.
+    """Write a whole table partitioned by term and return its folder, which must not exist yet.
 
-    The rows go to a new version folder, which readers take once it is finished:
-    every term is replaced, terms absent from the input disappear, and earlier
-    versions stay on storage untouched.  The rows are rebalanced on `term` first
-    so each term folder gets a few well-sized files rather than one file per
-    input task; AQE splits skewed terms.
+    The rows are rebalanced on `term` first, so that each term folder gets a few
+    well-sized files rather than one per input task; AQE splits large terms.
     """
     schema = TABLE_SCHEMAS[name]
-    path = new_version_path(table_path(root, name))
+    path = table_path(root, name)
     (
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         .hint("rebalance", "term")

@@ -13,10 +13,10 @@ def test_gold_plan_shape(spark, data_dir, name, capsys):
     header = plan.split("\n\n")[0]
     assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # the nested documents are read once and shuffled once, on the voting key
+    # the nested documents are read once and shuffled once, on their path
     assert header.count("Scan parquet") == (1 if name == "party_lines" else 2)  # votings, and rosters
     assert plan.count("votings.parquet") == 1
-    assert plan.count("hashpartitioning(term#") >= 1
+    assert plan.count("hashpartitioning(source_path#") == 1
 
 
 def test_term_filter_prunes_written_partitions(spark, data_dir, scratch, capsys):

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quorum import schemas, sources
@@ -87,18 +89,55 @@ def test_member_never_voting_on_strict_lines_has_null_agreement(spark):
     assert mp5 and all(r.n_compared == 0 and r.agreement_pct is None for r in mp5)
 
 
-def test_rerun_gives_the_same_tables_and_keeps_old_versions(spark, scratch):
-    import os
-
+def test_rerun_gives_the_same_tables_under_a_new_root(spark, scratch):
+    root = f"{scratch}/second"
     votings, rosters = corpus.frames(spark)
     first = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
     facts = sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str)
-    second = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        pipeline.raw_to_gold(spark, votings, rosters, scratch)
+    second = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, root).collect()), key=str)
     assert first == second
-    assert sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str) == facts
-    # the first run's version is still on storage; readers see only the newest
-    assert len([d for d in os.listdir(f"{scratch}/gold/loyalty_facts") if d.startswith("version=")]) == 2
+    assert sorted(map(tuple, sources.read_table(spark, f"{root}/gold", "loyalty_facts").collect()), key=str) == facts
+    # tables are ordinary Parquet folders
+    assert spark.read.parquet(f"{root}/gold/loyalty_facts").count() == len(facts)
     names = pipeline.register_tables(spark, f"{scratch}/silver", f"{scratch}/gold")
     assert len(names) == 8
     assert spark.sql("SELECT count(*) AS n FROM loyalty_facts").first().n == 17
     assert spark.sql("SELECT count(*) AS n FROM party_lines WHERE party_line_strict IS NOT NULL").first().n == 4
+
+
+def test_mistyped_fields_do_not_lose_their_record(spark, scratch):
+    # made-up files with a wrong type in the header, in a ballot and in a roster entry
+    voting = """{"term": 9, "sitting": 1, "votingNumber": 4, "kind": "ELECTRONIC", "majorityVotes": "231", "title": 7,
+        "yes": {"n": 1}, "votes": [{"MP": "2", "club": "A", "vote": "YES"}, 5, {"MP": 3, "club": "A", "vote": "NO"}]}"""
+    roster = """[{"id": 1, "firstName": "Ann", "districtNum": "7"}, {"id": "x", "firstName": "Bob"}, 3]"""
+    at = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame(
+        [("raw/9/term9_proceeding1_vote4.json", voting, at), ("raw/9/term9_mps.json", roster, at), ("raw/9/term9_proceeding1_vote5.json", "{", at)],
+        "path string, text string, landed_at timestamp",
+    )
+    votings, rosters, quarantine = pipeline.split_files(files)
+    row = votings.first()
+    assert (row.majorityVotes, row.title, row.yes) == (231, "7", None)
+    assert [(b.MP, b.vote) for b in row.votes] == [(2, "YES"), (3, "NO")]
+    assert [(r.id, r.firstName, r.districtNum) for r in rosters.collect()] == [(1, "Ann", 7), (None, "Bob", None)]
+    assert [tuple(r) for r in quarantine.collect()] == [("raw/9/term9_proceeding1_vote5.json", "invalid_json")]
+    counts = {(r.table_name, r.term): r.n_rows for r in pipeline.files_to_gold(spark, files, f"{scratch}/out").collect()}
+    assert counts[("mps", 9)] == 2 and counts[("votes", 9)] == 2 and counts[("party_lines", 9)] == 1
+
+
+def test_latest_fetch_wins_though_its_header_changed(spark):
+    votings, _ = corpus.frames(spark)
+    first = votings.where("votes is not null").limit(1)
+    again = first.withColumn("votingNumber", F.lit(99).cast("long")).withColumn("fetched_at", F.lit(dt.datetime(2099, 1, 1)))
+    rows = silver.latest_documents(first.unionByName(again)).collect()
+    assert [r.vote_id for r in rows] == [99]
+
+
+def test_listings_are_parsed_strictly(spark):
+    # made-up payloads: an object, an array with trailing text, and an array with an odd item
+    payloads = ['{"num": 9}', '[{"num": 9}] junk', '[{"num": 7}, 5, {"num": 10}]']
+    rows = [("terms", None, None, p, dt.datetime(2020, 1, 1)) for p in payloads]
+    listings = spark.createDataFrame(rows, schemas.LISTINGS)
+    assert sorted(r.term for r in ingest.expected_documents(listings).collect()) == [7, 10]
