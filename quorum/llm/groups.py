@@ -1,23 +1,31 @@
 """Groups of similar texts: from texts that share a bucket to verified links to connected groups.
 
-All pairs of a bucket are never listed.  Every text of a bucket is compared with
-one leader.  Only where a bucket still holds several groups afterwards are texts
-of different groups compared, and of those only the pairs that the triangle
-inequality of the Jaccard distance leaves possible.
+A task gets whole buckets with their texts, compares them there by one matrix product
+and returns only the links that connect them, so pairs are never rows.  A bucket of too many
+texts is first split into blocks.  Blocks of such a bucket meet each other only
+as far as the first comparison has left texts outside the bucket's main group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.stored import only_ids, stored
 
-PAIRS = "a bigint, b bigint, similarity double"
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 20
+PAIRED_TEXTS = 6
+VOCABULARY = 1 << 14
+
+#: Weighted elements of the texts of a column: hashes, weights and bounds; text `i` lies between bounds `i` and
+#: `i + 1`.  A text has an element once, and an element weighs the same in every text.
+Elements = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def jaccard(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int) -> np.ndarray:
@@ -40,6 +48,59 @@ def jaccard(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int) -> n
     return np.where(total > 0, both / np.maximum(total - both, 1e-12), 1.0)
 
 
+def similarity_matrix(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every two of the sets, which share their elements' weights."""
+    n = len(first) - 1
+    owner = np.repeat(np.arange(n), np.diff(first))
+    total = np.bincount(owner, weights=weights, minlength=n)
+    _, column, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = count > 1
+    kept = np.flatnonzero(shared[column])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    column, owner, root = (np.cumsum(shared) - 1)[column[kept]], owner[kept], np.sqrt(weights[kept])
+    both, width = np.zeros((n, n)), int(shared.sum())
+    for lo in range(0, width, VOCABULARY):
+        own = slice(*np.searchsorted(column, [lo, lo + VOCABULARY]))
+        sets = np.zeros((n, min(VOCABULARY, width - lo)), np.float32)
+        sets[owner[own], column[own] - lo] = root[own]
+        both += sets @ sets.T
+    return both / np.maximum(total[:, None] + total - both, 1e-12)
+
+
+def bucket_links(buckets: np.ndarray, texts: pa.Array, elements: Elements, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all similar texts of each bucket; rows of a bucket lie together."""
+    hashes, weights, first = elements(texts)
+    edges = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+    sizes = np.diff(np.append(edges, len(buckets)))
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for n in range(2, PAIRED_TEXTS + 1):
+        i, j = np.triu_indices(n, 1)
+        starts = edges[sizes == n][:, None]
+        left.append((starts + i).ravel())
+        right.append((starts + j).ravel())
+    a, b = np.concatenate(left), np.concatenate(right)
+    alike = np.zeros(len(a), bool)
+    for lo in range(0, len(a), 500):
+        sides = []
+        for rows in (a[lo : lo + 500], b[lo : lo + 500]):
+            length = first[rows + 1] - first[rows]
+            bounds = np.concatenate([[0], np.cumsum(length)])
+            at = np.repeat(first[rows] - bounds[:-1], length) + np.arange(bounds[-1])
+            sides.append((hashes[at], weights[at], bounds))
+        alike[lo : lo + 500] = jaccard(sides, len(sides[0][2]) - 1) >= threshold - 1e-6
+    left, right = [a[alike]], [b[alike]]
+    for start, n in zip(edges[sizes > PAIRED_TEXTS], sizes[sizes > PAIRED_TEXTS]):
+        own = slice(first[start], first[start + n])
+        near = similarity_matrix(hashes[own], weights[own], first[start : start + n + 1] - first[start]) >= threshold - 1e-6
+        np.fill_diagonal(near, True)
+        label, before = np.arange(n), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(near, label, n).min(axis=1)
+        left.append(start + label)
+        right.append(start + np.arange(n))
+    return np.concatenate(left), np.concatenate(right)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Union-find over a table of links: (`id`, `class_id`) of every id but the least of each connected group.
 
@@ -76,51 +137,71 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def similar_groups(
-    buckets: DataFrame,
-    texts: DataFrame,
-    similarities: Callable[[pa.Array, pa.Array], np.ndarray],
-    threshold: float,
-) -> DataFrame:
-    """Connected groups of texts of at least `threshold` similarity among those that share a bucket.
+def similar_groups(buckets: DataFrame, texts: DataFrame, elements: Elements, threshold: float) -> DataFrame:
+    """Connected groups of texts of at least `threshold` weighted Jaccard similarity among those that share a bucket.
 
     `buckets` has (`id`, `bucket`), where copies of a text share their id; `texts` has
-    (`id`, `text`) of all texts, copies too.  `similarities` compares two text columns
-    row by row by a Jaccard similarity.  Returns (`id`, `class_id`) as `components` does.
+    (`id`, `text`) of all texts, copies too.  Returns (`id`, `class_id`) as `components` does.
     """
     buckets = stored(buckets)
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    members = stored(buckets.join(shared.where("leader < last").drop("last"), "bucket").distinct())
-    wanted = stored(members.select("id").distinct())
-    found = stored(only_ids(texts, wanted, "id").distinct())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, left, right = batch.columns
-            yield pa.RecordBatch.from_arrays([a, b, pa.array(similarities(left, right), pa.float64())], ["a", "b", "similarity"])
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-        return stored(sides.select("a", "b", "text_a", "text_b").mapInArrow(compare, PAIRS))
-
-    led = measured(members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-    groups = components(led.where(F.col("similarity") >= threshold))
-    placed = (
-        members.join(led.toDF("leader", "id", "similarity"), ["leader", "id"], "left")
-        .join(groups, "id", "left")
-        .select("bucket", "leader", "id", F.coalesce("similarity", F.lit(1.0)).alias("near"), F.coalesce("class_id", "id").alias("class_id"))
+    # Four bytes of hash tell two texts apart well enough here, and halve what is shuffled.
+    half = F.hash("id")
+    shared = buckets.groupBy("bucket").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high")
+    members = stored(only_ids(buckets, stored(shared.select("bucket")), "bucket").distinct())
+    found = stored(only_ids(texts, stored(members.select("id").distinct()), "id").distinct())
+    sized = members.join(found.select("id", F.octet_length("text").alias("size")), "id")
+    # Similar texts share several buckets; of buckets with the same texts one is enough.
+    same = sized.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+    kept = stored(
+        same.groupBy("n", "bytes", "texts")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "bytes", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("blocks"))
     )
-    open_buckets = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    rest = stored(placed.where("id <> leader").join(open_buckets.select("bucket"), "bucket", "left_semi"))
-    x, y = rest.alias("x"), rest.alias("y")
-    possible = F.abs(F.col("x.near") - F.col("y.near")) <= 1 - threshold + 1e-9
-    pairs = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class_id") < F.col("y.class_id")) & possible)
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    placed = members.join(kept, "bucket").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket").combine_chunks()
+        buckets, ids = table["bucket"].to_numpy(), table["id"].to_numpy()
+        size = np.cumsum(pc.binary_length(table["text"]).to_numpy())
+        edges = np.append(np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])), len(buckets))
+        a, b, lo = [], [], 0
+        while lo < len(buckets):
+            most = np.searchsorted(size, (size[lo - 1] if lo else 0) + BLOCK_BYTES // 2, "right")
+            hi = max(edges[np.searchsorted(edges, most, "right") - 1], edges[np.searchsorted(edges, lo, "right")])
+            left, right = bucket_links(buckets[lo:hi], table["text"].slice(lo, hi - lo).combine_chunks(), elements, threshold)
+            a.append(ids[lo + left])
+            b.append(ids[lo + right])
+            lo = hi
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    def links(rows: DataFrame, total: int) -> DataFrame:
+        """Links within each bucket of (`id`, `bucket`); a call of `compare` gets many small buckets."""
+        tasks = max(total // (2 * BLOCK_BYTES), 1) * 2
+        own = rows.join(found, "id").select("bucket", "id", "text", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"))
+        compared = own.groupBy("task").applyInArrow(lambda table: compare(table.drop_columns(["task"])), "a bigint, b bigint")
+        return stored(compared.where("a <> b"))
+
+    total = kept.agg(F.sum("bytes"), F.max("blocks")).first()
+    near = links(placed.select("id", F.xxhash64("bucket", "block").alias("bucket")), total[0] or 0)
+    groups = components(near)
+    if (total[1] or 0) <= 1:
+        return groups
+    split = stored(
+        placed.where("blocks > 1").join(groups, "id", "left").select("bucket", "blocks", "block", "id", F.coalesce("class_id", "id").alias("class_id"))
+    )
+    main = split.groupBy("bucket", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max_by("class_id", "n").alias("main"), F.count(F.lit(1)).alias("classes"))
+    rest = split.join(main.where("classes > 1"), "bucket")
+    # Texts outside the main group meet all texts of their bucket: their blocks meet every block.
+    apart = rest.where("class_id <> main")
+    n_apart = apart.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("parts"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    part = F.pmod(F.xxhash64("id", F.lit(2)), "parts")
+    rest = rest.join(n_apart, "bucket")
+    met = stored(
+        rest.select("bucket", "block", "id", every("parts").alias("part"))
+        .unionByName(rest.where("class_id <> main").select("bucket", "id", part.alias("part"), every("blocks").alias("block")))
+        .select("id", F.xxhash64("bucket", "block", "part").alias("bucket"))
         .distinct()
-        .join(led, ["a", "b"], "left_anti")
     )
-    across = measured(pairs).where(F.col("similarity") >= threshold)
-    if across.isEmpty():
-        return groups
-    return components(across.select("a", "b").unionByName(groups.select(F.col("class_id").alias("a"), F.col("id").alias("b"))))
+    across = links(met, met.join(found, "id").agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    return components(across.unionByName(groups.select(F.col("class_id").alias("a"), F.col("id").alias("b"))))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.groups import jaccard, similar_groups
+from quorum.llm.groups import similar_groups
 from quorum.llm.stored import BROADCAST_IDS, stored
 from quorum.llm.words import mixed, slices, text_buffers
 
@@ -63,20 +63,18 @@ def line_keys(texts: pa.Array, size: int, bands: int, rows: int) -> tuple[np.nda
     return keys.view(np.int64), full
 
 
-def character_similarity(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
-    """Jaccard similarity of the sets of character shingles of two text columns, row by row."""
-    out = np.empty(len(left))
-    for at, part in slices(left):
-        sides = []
-        for texts in (part, right.slice(at, len(part))):
-            values, first = character_shingles(texts, size)
-            bits = np.uint64(max(1, int(len(texts)).bit_length()))
-            owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))
-            keys = np.unique((owner << (np.uint64(64) - bits)) | (values >> bits))
-            first = np.searchsorted(keys >> (np.uint64(64) - bits), np.arange(len(texts) + 1, dtype=np.uint64))
-            sides.append((keys << bits, np.ones(len(keys)), first))
-        out[at : at + len(part)] = jaccard(sides, len(part))
-    return out
+def character_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct character shingles of each text in order of hash: hashes, weights of 1 and bounds."""
+    hashes, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, part in slices(texts):
+        values, first = character_shingles(part, size)
+        bits = np.uint64(max(1, int(len(part)).bit_length()))
+        owner = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(first))
+        keys = np.unique((owner << (np.uint64(64) - bits)) | (values >> np.uint64(20)))
+        bounds.append(bounds[-1][-1] + np.searchsorted(keys >> (np.uint64(64) - bits), np.arange(1, len(part) + 1, dtype=np.uint64)))
+        hashes.append(keys << np.uint64(20))
+    found = np.concatenate(hashes)
+    return found, np.ones(len(found), np.float32), np.concatenate(bounds)
 
 
 def deduplicate_lines(
@@ -116,7 +114,7 @@ def deduplicate_lines(
     groups = similar_groups(
         identified.mapInArrow(sign, "id bigint, bucket bigint"),
         identified,
-        lambda left, right: character_similarity(left, right, shingle_characters),
+        lambda texts: character_sets(texts, shingle_characters),
         threshold,
     )
     placed = stored(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.groups import jaccard, similar_groups
+from quorum.llm.groups import similar_groups
 from quorum.llm.stored import only_ids, stored, without_ids
 from quorum.llm.words import mixed, shingles, slices, slots, word_reader
 
@@ -127,15 +127,25 @@ def near_duplicates(
                     ids = np.repeat(batch.column(0).to_numpy()[at + full], bands)
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["id", "bucket"])
 
-    def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-        words, out = word_reader(), np.empty(len(left))
-        for at, part in slices(left):
-            sides = [shingles(words(x), shingle_words, weights.value) for x in (part, right.slice(at, len(part)))]
-            out[at : at + len(part)] = jaccard([(s.hashes, s.weights, s.first) for s in sides], len(part))
-        return out
+    def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A shingle that occurs n times is n elements, so shared elements weigh what the lesser count does."""
+        words, hashes, each, bounds = word_reader(), [], [], [np.zeros(1, np.int64)]
+        for _, part in slices(texts):
+            found = shingles(words(part), shingle_words, weights.value)
+            counts = found.counts.astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            turn = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+            value = np.repeat(found.hashes, counts)
+            value = np.where(turn > 0, mixed(value + turn.astype(np.uint64)), value)
+            owner = np.repeat(np.repeat(np.arange(len(part)), np.diff(found.first)), counts)
+            order = np.lexsort((value, owner))
+            hashes.append(value[order])
+            each.append(np.repeat(found.weights / found.counts, counts)[order])
+            bounds.append(bounds[-1][-1] + ends[found.first[1:]])
+        return np.concatenate(hashes), np.concatenate(each), np.concatenate(bounds)
 
     buckets = keyed.select("id", "text").mapInArrow(sample, "id bigint, bucket bigint")
-    groups = similar_groups(buckets, keyed.select("id", "text"), similarities, threshold)
+    groups = similar_groups(buckets, keyed.select("id", "text"), elements, threshold)
     rows_of = own.select("doc_id", F.xxhash64("text").alias("text_id"), F.monotonically_increasing_id().alias("row"))
     placed = stored(
         rows_of.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
