@@ -13,7 +13,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.llm.stored import only_ids, stored
@@ -143,11 +143,10 @@ def similar_groups(buckets: DataFrame, texts: DataFrame, elements: Elements, thr
     `buckets` has (`id`, `bucket`), where copies of a text share their id; `texts` has
     (`id`, `text`) of all texts, copies too.  Returns (`id`, `class_id`) as `components` does.
     """
-    buckets = stored(buckets)
-    # Four bytes of hash tell two texts apart well enough here, and halve what is shuffled.
-    half = F.hash("id")
-    shared = buckets.groupBy("bucket").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high")
-    members = stored(only_ids(buckets, stored(shared.select("bucket")), "bucket").distinct())
+    # One shuffle finds the shared buckets; rows of a large bucket spill to disk, not to memory.
+    whole = Window.partitionBy("bucket")
+    shared = buckets.withColumns({"low": F.min("id").over(whole), "high": F.max("id").over(whole)}).where("low < high")
+    members = stored(shared.select("id", "bucket").distinct())
     found = stored(only_ids(texts, stored(members.select("id").distinct()), "id").distinct())
     sized = members.join(found.select("id", F.octet_length("text").alias("size")), "id")
     # Similar texts share several buckets; of buckets with the same texts one is enough.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.groups import similar_groups
-from quorum.llm.stored import BROADCAST_IDS, stored
+from quorum.llm.stored import stored
 from quorum.llm.words import mixed, slices, text_buffers
 
 
@@ -106,9 +106,10 @@ def deduplicate_lines(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column(1)):
+            own, where = np.unique(batch.column(0).to_numpy(), return_index=True)
+            for at, part in slices(batch.column(1).take(pa.array(where))):
                 keys, full = line_keys(part, shingle_characters, bands, rows)
-                ids = np.repeat(batch.column(0).to_numpy()[at + full], bands)
+                ids = np.repeat(own[at + full], bands)
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["id", "bucket"])
 
     groups = similar_groups(
@@ -130,14 +131,12 @@ def deduplicate_lines(
         .groupBy("_key")
         .agg(F.collect_set("line_no").alias("_gone"))
     )
-    gone = stored(gone)
-    small = gone.count() <= BROADCAST_IDS // 10
     split = F.split("text", "\n")
     rest = F.filter(split, lambda line, at: ~F.array_contains("_gone", at))
     texts = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     full = F.size(F.filter(split, lambda line: trimmed(line) != ""))
     return (
-        keyed.join(F.broadcast(gone) if small else gone, "_key", "left")
+        keyed.join(stored(gone), "_key", "left")
         .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(full))
         .withColumn("n_removed", F.coalesce(F.array_size("_gone"), F.lit(0)))
         .withColumn("text", texts)

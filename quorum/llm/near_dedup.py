@@ -119,12 +119,13 @@ def near_duplicates(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tables = word_reader(), sampling_tables()
         for batch in batches:
-            for at, part in slices(batch.column(1)):
+            own, where = np.unique(batch.column(0).to_numpy(), return_index=True)
+            for at, part in slices(batch.column(1).take(pa.array(where))):
                 found = shingles(words(part), shingle_words, weights.value)
                 full = np.flatnonzero(np.diff(found.first))
                 if len(full):
                     keys = band_keys(tables, found.hashes, found.weights, np.append(found.first[full], found.first[-1]), bands, rows)
-                    ids = np.repeat(batch.column(0).to_numpy()[at + full], bands)
+                    ids = np.repeat(own[at + full], bands)
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["id", "bucket"])
 
     def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
