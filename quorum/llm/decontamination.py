@@ -1,81 +1,25 @@
 """Documents that hold passages of benchmark items, also reworded ones.
 
-Passages and items are weighted word vectors.  A randomised singular value
-decomposition, fitted by Spark over the items and a sample of the corpus, maps them to
-a small space; items near a passage there are candidates.  A longest common
-subsequence of words then decides, and for reworded items the words of the answer.
+A passage can only pass for an item if it shares enough words with it, so it also holds
+some of the item's rarer words.  Those words find the places to compare, and no accepted
+passage is missed.  A longest common subsequence of words then decides, and for reworded
+items the words of the answer.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.llm.near_dedup import SLOT_BITS, damped_idf, word_frequencies
-from quorum.llm.stored import stored
+from quorum.llm.near_dedup import SLOT_BITS, word_frequencies
 from quorum.llm.words import slices, slots, word_reader
 
-COLUMN_BITS = 14
-STEP = 16
-SAMPLE_DOCUMENTS = 2_000
-
-
-def search_weights(texts: DataFrame, items: list[np.ndarray]) -> np.ndarray:
-    """Weight of every slot of a hashed word: damped inverse document frequency over all texts, 0 for stop words.
-
-    Stop words are in over a tenth of the texts and of the items (and in more than two items), so the
-    words of an item that has leaked into many texts keep their weight.
-    """
-    n, frequencies = word_frequencies(texts)
-    in_items = np.bincount(np.concatenate([np.unique(slots(i, SLOT_BITS)) for i in items] or [np.zeros(0, int)]), minlength=1 << SLOT_BITS)
-    stop = (frequencies > 0.1 * n) & (in_items > max(2, 0.1 * len(items)))
-    return np.where(stop, 0, damped_idf(n, frequencies)).astype(np.float32)
-
-
-def latent_axes(passages: DataFrame, weights, rank: int, rounds: int = 2, seed: int = 5) -> np.ndarray:
-    """The leading `rank` right singular vectors of the passages' weighted word vectors (hashed words by rank).
-
-    `passages` has one lower-case `text` column.  In each round every task multiplies its own
-    rows with the current axes and back, Spark adds up the products in blocks of words, and
-    the driver makes the sum orthonormal.  Only matrices of that fixed size move.
-    """
-    size, width = 1 << COLUMN_BITS, rank + 16
-    axes = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, width)))[0].astype(np.float32)
-    for _ in range(rounds):
-        current = passages.sparkSession.sparkContext.broadcast(axes)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, total = word_reader(), np.zeros((size, width), np.float32)
-            for batch in batches:
-                for _, part in slices(batch.column(0)):
-                    found = words(part)
-                    column, weight = slots(found.hashes, COLUMN_BITS), weights.value[slots(found.hashes, SLOT_BITS)]
-                    for lo, hi in zip(found.first[:-1], found.first[1:]):
-                        for at in range(lo, hi, 4 * STEP):
-                            own = slice(at, min(at + 4 * STEP, hi))
-                            norm = np.sqrt((weight[own] ** 2).sum()) or 1
-                            row = weight[own, None] / norm
-                            np.add.at(total, column[own], row * (row * current.value[column[own]]).sum(axis=0))
-            blocks = total.reshape(64, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([b.tobytes() for b in blocks])], ["block", "part"])
-
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            total = np.sum([np.frombuffer(part, np.float32) for part in rows["part"]], axis=0, dtype=np.float32)
-            return pd.DataFrame({"block": rows["block"].iloc[:1], "part": [total.tobytes()]})
-
-        sums = passages.mapInArrow(multiply, "block bigint, part binary").groupBy("block").applyInPandas(add, "block bigint, part binary")
-        blocks = {row["block"]: np.frombuffer(row["part"], np.float32) for row in sums.collect()}
-        if not blocks:
-            break
-        left, _, _ = np.linalg.svd(np.concatenate([blocks[i] for i in range(64)]).reshape(size, width), full_matrices=False)
-        axes = left.astype(np.float32)
-    return np.ascontiguousarray(axes[:, :rank])
-
 
 def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, by one pass of bit operations over the text."""
@@ -91,113 +35,152 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+@dataclass
+class Probes:
+    """Words that find the items: sorted hashes with the probe of each; a probe's item and how many of its words a place must hold."""
+
+    words: np.ndarray
+    probes: np.ndarray
+    items: np.ndarray
+    needed: np.ndarray
+
+
+def item_probes(items: list[tuple[int, np.ndarray, np.ndarray]], frequencies: np.ndarray, texts: int, overlap: float, reworded: float, answer: float) -> Probes:
+    """Two probes for each item, one for either way to pass for it.
+
+    A passage that shares t of n words lacks n - t, so of the n - t + m rarest it has m, for any
+    m up to t.  The m is taken that the fewest other texts should reach.  A reworded passage is
+    found by the words of the answer, or by those of the item if the answer is short.
+    """
+    words, owners, needed = [], [], []
+    rates = (frequencies + 1) / (texts + 1)
+    for i, (_, own, end) in enumerate(items):
+        for sought, share in ((own, overlap), (end, answer) if len(end) >= 4 else (own, reworded)):
+            shared = max(1, math.ceil(share * len(sought) - 1e-9))
+            rate = rates[slots(sought, SLOT_BITS)]
+            order, m = np.argsort(rate, kind="stable"), np.arange(1, shared + 1)
+            # The chance of m hits, where hits come singly at these rates, is about rate ** m / m!.
+            chance = m * np.log(np.cumsum(rate[order])[len(sought) - shared :]) - np.cumsum(np.log(m))
+            needed.append(int(m[np.argmin(chance)]))
+            words.append(np.unique(sought[order[: len(sought) - shared + needed[-1]]]))
+            owners.append(i)
+    word, probe = np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])
+    order = np.argsort(word, kind="stable")
+    return Probes(word[order], probe[order], np.array(owners), np.array(needed))
+
+
+def common_slots(n: int, frequencies: np.ndarray, items: list[np.ndarray]) -> np.ndarray:
+    """Which slots of hashed words are common: in over a tenth of the texts and of the items, and in more than two items.
+
+    So the words of an item that has leaked into many texts are not.
+    """
+    in_items = np.bincount(np.concatenate([np.unique(slots(item, SLOT_BITS)) for item in items]), minlength=len(frequencies))
+    return (frequencies > 0.1 * n) & (in_items > max(2, 0.1 * len(items)))
+
+
+def last_quarter(item: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The last quarter of an item's words, or more until it has two that are not `common`."""
+    rare = np.flatnonzero(~common[slots(item, SLOT_BITS)])
+    start = len(item) - max(1, len(item) // 4)
+    return item[min(start, rare[-2] if len(rare) > 1 else 0) :]
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
-    nearness: float = 0.35,
     overlap: float = 0.7,
     reworded: float = 0.5,
     answer: float = 0.8,
-    block_items: int = 256,
 ) -> DataFrame:
     """The benchmark item that each document holds, if any.
 
     `docs` needs `doc_id` and `text`; `benchmark` has `item_id`, `text` and perhaps `answer`.
     Returns one row per document: `doc_id`, `text_id` (a hash that equal texts share), `item_id`
     (null if none), `overlap` (share of the item's words that the document has in order near
-    one place, of the best candidate) and `contaminated`.  That is true from `overlap` on, and
+    one place, of the best item that comes into question, else 0) and `contaminated`.  That is true from `overlap` on, and
     from `reworded` on if the document has there a share `answer` of the answer's words in
-    order; an item without an answer is checked by its last quarter.  Null counts as empty;
-    items without words match nothing.
+    order; an item without an answer is checked by its last quarter, or more of it if that has
+    fewer than two words outside the most common ones.  Null counts as empty; items without
+    words match nothing.
 
-    Every window of `2 * STEP` words of every document is searched.  Items are searched in
-    blocks of `block_items`, each with axes enough for all its items and in a pass of its own.
+    A place has three times as many words as the item, and places start at every item's length,
+    so each passage of up to twice the item's length lies in one.
     """
     spark = docs.sparkSession
     text = F.lower(F.coalesce("text", F.lit("")))
     answers = F.lower(F.coalesce("answer", F.lit(""))) if "answer" in benchmark.columns else F.lit("")
-    asked = benchmark.where("item_id is not null").select("item_id", text.alias("text"), answers.alias("answer")).toPandas()
+    asked = benchmark.where("item_id is not null").select("item_id", text.alias("text"), answers.alias("answer")).toPandas().sort_values("item_id")
     read = word_reader()
     tokens = lambda column: (lambda found: np.split(found.hashes, found.first[1:-1]))(read(pa.array(column, pa.string()))) if len(column) else []
     items = [(int(i), words, end) for i, words, end in zip(asked["item_id"], tokens(asked["text"]), tokens(asked["answer"])) if len(words)]
-    found = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), text.alias("text")).withColumns(
-        {"item_id": F.lit(None).cast("bigint"), "overlap": F.lit(0.0), "contaminated": F.lit(False)}
-    )
-    kind = found.schema
+    found = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), text.alias("text"))
     if not items:
-        return found.drop("text")
-    weights = spark.sparkContext.broadcast(search_weights(docs.select(text.alias("text")), [words for _, words, _ in items]))
-    part = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    sample = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20))).select(text.alias("text")))
-    for lo in range(0, len(items), block_items):
-        block = items[lo : lo + block_items]
-        own = spark.createDataFrame(asked[asked["item_id"].isin([i for i, _, _ in block])][["text"]])
-        axes = latent_axes(sample.unionByName(own), weights, 64)
-        # The items themselves are the directions to find again, so they complete the fitted axes.
-        vectors = np.zeros((len(block), 1 << COLUMN_BITS), np.float32)
-        for row, (_, words, _) in zip(vectors, block):
-            np.add.at(row, slots(words, COLUMN_BITS), weights.value[slots(words, SLOT_BITS)])
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        axes = np.linalg.qr(np.concatenate([vectors.T, axes], axis=1))[0].astype(np.float32)
-        found = found.mapInArrow(_search(spark, block, weights, axes, vectors @ axes, (nearness, overlap, reworded, answer)), kind)
-    return found.drop("text")
-
-
-def _search(spark, items: list, weights, axes: np.ndarray, latent: np.ndarray, limits: tuple[float, float, float, float]):
-    shared = spark.sparkContext.broadcast((items, axes, latent))
-    nearness, overlap, reworded, answer = limits
-
-    def checked(item: int, words: np.ndarray, at: int) -> tuple[float, bool]:
-        _, own, end = shared.value[0][item]
-        own = own.tolist()
-        near = words[max(0, at - len(own)) : at + 2 * STEP + len(own)].tolist()
-        share = common_words(own, near) / len(own)
-        end = end.tolist() or own[-max(1, len(own) // 4) :]
-        return share, share >= overlap or (share >= reworded and common_words(end, near) >= answer * len(end))
+        return found.drop("text").withColumns({"item_id": F.lit(None).cast("bigint"), "overlap": F.lit(0.0), "contaminated": F.lit(False)})
+    n, frequencies = word_frequencies(docs.select(text.alias("text")))
+    common = common_slots(n, frequencies, [words for _, words, _ in items])
+    items = [(i, words, end if len(end) else last_quarter(words, common)) for i, words, end in items]
+    probes = item_probes(items, frequencies, n, overlap, reworded, answer)
+    kind = f"doc_id {dict(found.dtypes)['doc_id']}, text_id bigint, item_id bigint, overlap double, contaminated boolean"
+    return found.mapInArrow(_search(spark, items, probes, (overlap, reworded, answer)), kind)
+
+
+def _search(spark, items: list, probes: Probes, limits: tuple[float, float, float]):
+    shared = spark.sparkContext.broadcast((items, probes))
+    overlap, reworded, answer = limits
+
+    def accepted(words: float, own: int, ends: float, end: int) -> bool:
+        return words >= overlap * own - 1e-9 or (words >= reworded * own - 1e-9 and ends >= answer * end - 1e-9)
+
+    def checked(own: list[int], end: list[int], near: list[int]) -> tuple[float, bool]:
+        """Share of the item's words that stand in order in a place, and whether it passes for the item."""
+        held = set(near)
+        # In any order there are at least as many, which is quick to see.
+        if not accepted(sum(map(held.__contains__, own)), len(own), sum(map(held.__contains__, end)), len(end)):
+            return 0.0, False
+        shared = common_words(own, near)
+        return shared / len(own), accepted(shared, len(own), common_words(end, near), len(end))
+
+    def places(hashes: np.ndarray, first: np.ndarray, known: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int, int]]:
+        """Text, item and start of every place that holds enough words of one of the item's probes."""
+        index = shared.value[1]
+        at = np.flatnonzero(known[slots(hashes, SLOT_BITS)])
+        lo, hi = (np.searchsorted(index.words, hashes[at], side) for side in ("left", "right"))
+        times = hi - lo
+        if not times.any():
+            return []
+        probe = index.probes[np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        at = np.repeat(at, times)
+        text = np.searchsorted(first, at, "right") - 1
+        # Two steps before each text's first keep its places apart from those of the text before.
+        begin = first[:-1] + 2 * np.arange(1, len(first))
+        total = int(first[-1]) + 2 * len(first)
+        steps, counts = np.unique(probe * total + begin[text] + (at - first[text]) // lengths[index.items[probe]], return_counts=True)
+        starts = np.unique(np.concatenate([steps - 2, steps - 1, steps]))
+        held = np.zeros(len(starts), np.int64)
+        for ahead in range(3):
+            held[np.searchsorted(starts, steps - ahead)] += counts
+        starts = starts[held >= index.needed[starts // total]]
+        item, step = index.items[starts // total], starts % total
+        text = np.searchsorted(begin - 2, step, "right") - 1
+        return sorted(set(zip(text.tolist(), item.tolist(), ((step - begin[text]) * lengths[item]).tolist())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = word_reader()
-        items, axes, latent = shared.value
-        used = np.zeros(1 << COLUMN_BITS, bool)
-        for _, words, _ in items:
-            used[slots(words, COLUMN_BITS)] = True
+        items, probes = shared.value
+        lengths, known = np.array([len(words) for _, words, _ in items]), np.zeros(1 << SLOT_BITS, bool)
+        known[slots(probes.words, SLOT_BITS)] = True
+        lists = [(own.tolist(), end.tolist()) for _, own, end in items]
         for batch in batches:
-            best = list(zip(*(batch.column(i).to_pylist() for i in (5, 4, 3))))
+            best = [(False, 0.0, None)] * len(batch)
             for first_row, part in slices(batch.column(2)):
                 found = read(part)
-                if not len(found.hashes):
-                    continue
-                weight = weights.value[slots(found.hashes, SLOT_BITS)]
-                column = slots(found.hashes, COLUMN_BITS)
-                steps = -(-np.diff(found.first) // STEP)
-                begin = np.concatenate([[0], np.cumsum(steps)])
-                owner = np.repeat(np.arange(len(steps)), steps)
-                start = found.first[owner] + (np.arange(begin[-1]) - begin[owner]) * STEP
-                follows = np.append(owner[1:] == owner[:-1], False)
-                window = lambda x: x + np.where(follows.reshape(-1, *[1] * (x.ndim - 1)), np.roll(x, -1, axis=0), 0)
-                lengths = window(np.diff(np.append(start, len(column))))
-                known = np.where(used[column], weight, 0)
-                norm = np.sqrt(window(np.add.reduceat(weight**2, start)))
-                bound = np.sqrt(window(np.add.reduceat(known**2, start)))
-                possible = np.flatnonzero(bound >= nearness * np.maximum(norm, 1e-9))
-                for at in range(0, len(possible), 256):
-                    some = possible[at : at + 256]
-                    length = lengths[some]
-                    word = np.repeat(start[some] - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-                    row = np.repeat(np.arange(len(some)), length)
-                    keep = known[word] > 0
-                    word, row = word[keep], row[keep]
-                    vectors = np.zeros((len(some), axes.shape[1]), np.float32)
-                    edges = np.flatnonzero(np.diff(np.append(-1, row)))
-                    vectors[row[edges]] = np.add.reduceat(axes[column[word]] * known[word, None], edges, axis=0)
-                    near = (vectors @ latent.T) / np.maximum(norm[some], 1e-9)[:, None]
-                    for w, item in zip(*np.nonzero(near >= nearness)):
-                        text = owner[some[w]]
-                        words = found.hashes[found.first[text] : found.first[text + 1]]
-                        share, hit = checked(item, words, start[some[w]] - found.first[text])
-                        best[first_row + text] = max(best[first_row + text], (hit, share, items[item][0]), key=lambda x: x[:2])
+                for text, item, start in places(found.hashes, found.first, known, lengths):
+                    begin, end = found.first[text], found.first[text + 1]
+                    near = found.hashes[begin + max(start, 0) : min(begin + start + 3 * lengths[item], end)].tolist()
+                    share, hit = checked(*lists[item], near)
+                    best[first_row + text] = max(best[first_row + text], (hit, share, items[item][0]), key=lambda x: x[:2])
             ids = pa.array([item if hit else None for hit, _, item in best], pa.int64())
-            columns = [*batch.columns[:3], ids, pa.array([s for _, s, _ in best], pa.float64()), pa.array([h for h, _, _ in best], pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+            columns = [*batch.columns[:2], ids, pa.array([s for _, s, _ in best], pa.float64()), pa.array([h for h, _, _ in best], pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "item_id", "overlap", "contaminated"])
 
     return run

@@ -170,6 +170,17 @@ def test_benchmark_matches_against_brute_force(spark):
     assert decontamination.benchmark_matches(frame(spark, docs), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_item_reworded_but_for_common_words(spark):
+    common = "the of and to in is that for it was".split()
+    mixed = lambda seed: [word for pair in zip(common * 2, prose(seed, 20).split()) for word in pair]
+    items = [mixed(900 + i) for i in range(5)]
+    passage = [word if i % 2 == 0 or i >= 30 else f"other{i}" for i, word in enumerate(items[2])]
+    docs = [(i, " ".join(mixed(700 + i) + mixed(800 + i))) for i in range(40)] + [(50, " ".join([*mixed(1), *passage, *mixed(2)]))]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    got = decontamination.benchmark_matches(frame(spark, docs), benchmark).where("contaminated").collect()
+    assert [(r.doc_id, r.item_id, r.overlap) for r in got] == [(50, 2, 0.625)]
+
+
 def test_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):
