@@ -92,14 +92,15 @@ def benchmark_matches(
     reworded: float = 0.5,
     answer: float = 0.8,
 ) -> DataFrame:
-    """The benchmark item that each document holds, if any.
+    """The benchmark items that each document holds.
 
     `docs` needs `doc_id` and `text`; `benchmark` has `item_id`, `text` and perhaps `answer`.
-    Returns one row per document: `doc_id`, `text_id` (a hash that equal texts share), `item_id`
-    (null if none), `overlap` (share of the item's words that the document has in order near
-    one place, of the best item that comes into question, else 0) and `contaminated`.  That is true from `overlap` on, and
-    from `reworded` on if the document has there a share `answer` of the answer's words in
-    order; an item without an answer is checked by its last quarter, or more of it if that has
+    Returns one row per document: `doc_id`, `text_id` (a hash that equal texts share), `items`
+    (all items it holds, by id, each with its `overlap`: the share of the item's words that the
+    document has in order near one place), `item_id` and `overlap` of the best of them (null and
+    0 if none; of equals the lowest id) and `contaminated`, whether there are any.  A document
+    holds an item from `overlap` on, and from `reworded` on if it has there a share `answer` of
+    the answer's words in order; an item without an answer is checked by its last quarter, or more of it if that has
     fewer than two words outside the most common ones.  Null counts as empty; items without
     words match nothing.
 
@@ -114,14 +115,22 @@ def benchmark_matches(
     tokens = lambda column: (lambda found: np.split(found.hashes, found.first[1:-1]))(read(pa.array(column, pa.string()))) if len(column) else []
     items = [(int(i), words, end) for i, words, end in zip(asked["item_id"], tokens(asked["text"]), tokens(asked["answer"])) if len(words)]
     found = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), text.alias("text"))
+    held = "array<struct<item_id:bigint,overlap:double>>"
     if not items:
-        return found.drop("text").withColumns({"item_id": F.lit(None).cast("bigint"), "overlap": F.lit(0.0), "contaminated": F.lit(False)})
+        return _with_best(found.drop("text").withColumn("items", F.array().cast(held)))
     n, frequencies = word_frequencies(docs.select(text.alias("text")))
     common = common_slots(n, frequencies, [words for _, words, _ in items])
     items = [(i, words, end if len(end) else last_quarter(words, common)) for i, words, end in items]
     probes = item_probes(items, frequencies, n, overlap, reworded, answer)
-    kind = f"doc_id {dict(found.dtypes)['doc_id']}, text_id bigint, item_id bigint, overlap double, contaminated boolean"
-    return found.mapInArrow(_search(spark, items, probes, (overlap, reworded, answer)), kind)
+    kind = f"doc_id {dict(found.dtypes)['doc_id']}, text_id bigint, items {held}"
+    return _with_best(found.mapInArrow(_search(spark, items, probes, (overlap, reworded, answer)), kind))
+
+
+def _with_best(found: DataFrame) -> DataFrame:
+    best = F.array_max(F.transform("items", lambda i: F.struct(i["overlap"].alias("overlap"), (-i["item_id"]).alias("order"))))
+    return found.withColumns({"item_id": -best["order"], "overlap": F.coalesce(best["overlap"], F.lit(0.0)), "contaminated": F.size("items") > 0}).select(
+        "doc_id", "text_id", "item_id", "overlap", "contaminated", "items"
+    )
 
 
 def _search(spark, items: list, probes: Probes, limits: tuple[float, float, float]):
@@ -171,16 +180,18 @@ def _search(spark, items: list, probes: Probes, limits: tuple[float, float, floa
         known[slots(probes.words, SLOT_BITS)] = True
         lists = [(own.tolist(), end.tolist()) for _, own, end in items]
         for batch in batches:
-            best = [(False, 0.0, None)] * len(batch)
+            held: list[dict[int, float]] = [{} for _ in range(len(batch))]
             for first_row, part in slices(batch.column(2)):
                 found = read(part)
                 for text, item, start in places(found.hashes, found.first, known, lengths):
                     begin, end = found.first[text], found.first[text + 1]
                     near = found.hashes[begin + max(start, 0) : min(begin + start + 3 * lengths[item], end)].tolist()
                     share, hit = checked(*lists[item], near)
-                    best[first_row + text] = max(best[first_row + text], (hit, share, items[item][0]), key=lambda x: x[:2])
-            ids = pa.array([item if hit else None for hit, _, item in best], pa.int64())
-            columns = [*batch.columns[:2], ids, pa.array([s for _, s, _ in best], pa.float64()), pa.array([h for h, _, _ in best], pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "item_id", "overlap", "contaminated"])
+                    if hit:
+                        own = held[first_row + text]
+                        own[items[item][0]] = max(own.get(items[item][0], 0.0), share)
+            rows = [[{"item_id": item, "overlap": share} for item, share in sorted(own.items())] for own in held]
+            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, kind)], ["doc_id", "text_id", "items"])
 
     return run

@@ -65,7 +65,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the benchmark item that it holds, if any."""
+    """For every document, all benchmark items that it holds, and the best of them."""
     return decontamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("text_id")
 
 

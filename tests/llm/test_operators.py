@@ -181,6 +181,16 @@ def test_benchmark_item_reworded_but_for_common_words(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in got] == [(50, 2, 0.625)]
 
 
+def test_all_benchmark_items_of_a_document(spark):
+    items = [(i, prose(600 + i, 20)) for i in range(4)]
+    docs = [(1, "\n".join([items[3][1], prose(1, 50), items[0][1], " ".join(items[2][1].split()[:16])])), (2, prose(2, 80)), (3, None)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_matches(frame(spark, docs), benchmark).collect()}
+    assert [tuple(item) for item in got[1]["items"]] == [(0, 1.0), (2, 0.8), (3, 1.0)]
+    assert (got[1].item_id, got[1].overlap, got[1].contaminated) == (0, 1.0, True)
+    assert got[2]["items"] == got[3]["items"] == [] and not got[2].contaminated
+
+
 def test_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):
