@@ -55,7 +55,7 @@ def item_probes(items: list[tuple[int, np.ndarray, np.ndarray]], frequencies: np
     words, owners, needed = [], [], []
     rates = (frequencies + 1) / (texts + 1)
     for i, (_, own, end) in enumerate(items):
-        for sought, share in ((own, overlap), (end, answer) if len(end) >= 4 else (own, reworded)):
+        for sought, share in ((own, overlap), (end, answer) if len(end) >= 4 else (own, reworded)) if len(end) else ((own, 1.0),):
             shared = max(1, math.ceil(share * len(sought) - 1e-9))
             rate = rates[slots(sought, SLOT_BITS)]
             order, m = np.argsort(rate, kind="stable"), np.arange(1, shared + 1)
@@ -69,6 +69,11 @@ def item_probes(items: list[tuple[int, np.ndarray, np.ndarray]], frequencies: np
     return Probes(word[order], probe[order], np.array(owners), np.array(needed))
 
 
+def is_short(item: np.ndarray, common: np.ndarray) -> bool:
+    """Whether an item has fewer than four different words that are not `common`."""
+    return len(np.unique(item[~common[slots(item, SLOT_BITS)]])) < 4
+
+
 def common_slots(n: int, frequencies: np.ndarray, items: list[np.ndarray]) -> np.ndarray:
     """Which slots of hashed words are common: in over a tenth of the texts and of the items, and in more than two items.
 
@@ -102,7 +107,8 @@ def benchmark_matches(
     holds an item from `overlap` on, and from `reworded` on if it has there a share `answer` of
     the answer's words in order; an item without an answer is checked by its last quarter, or more of it if that has
     fewer than two words outside the most common ones.  Null counts as empty; items without
-    words match nothing.
+    words match nothing.  An item with fewer than four different words outside the most common
+    ones says too little for a part of it to count, so a document must hold all its words in a row.
 
     A place has three times as many words as the item, and places start at every item's length,
     so each passage of up to twice the item's length lies in one.
@@ -120,7 +126,7 @@ def benchmark_matches(
         return _with_best(found.drop("text").withColumn("items", F.array().cast(held)))
     n, frequencies = word_frequencies(docs.select(text.alias("text")))
     common = common_slots(n, frequencies, [words for _, words, _ in items])
-    items = [(i, words, end if len(end) else last_quarter(words, common)) for i, words, end in items]
+    items = [(i, words, words[:0] if is_short(words, common) else end if len(end) else last_quarter(words, common)) for i, words, end in items]
     probes = item_probes(items, frequencies, n, overlap, reworded, answer)
     kind = f"doc_id {dict(found.dtypes)['doc_id']}, text_id bigint, items {held}"
     return _with_best(found.mapInArrow(_search(spark, items, probes, (overlap, reworded, answer)), kind))
@@ -142,6 +148,9 @@ def _search(spark, items: list, probes: Probes, limits: tuple[float, float, floa
 
     def checked(own: list[int], end: list[int], near: list[int]) -> tuple[float, bool]:
         """Share of the item's words that stand in order in a place, and whether it passes for the item."""
+        if not end:
+            whole = any(near[i : i + len(own)] == own for i, word in enumerate(near) if word == own[0])
+            return float(whole), whole
         held = set(near)
         # In any order there are at least as many, which is quick to see.
         if not accepted(sum(map(held.__contains__, own)), len(own), sum(map(held.__contains__, end)), len(end)):

@@ -191,6 +191,17 @@ def test_all_benchmark_items_of_a_document(spark):
     assert got[2]["items"] == got[3]["items"] == [] and not got[2].contaminated
 
 
+def test_long_and_short_benchmark_items(spark):
+    items = [(1, prose(71, 900)), (2, "what is the capital"), (3, "who wrote zanzor"), (8, "what is the colour"), (9, "what is the number")]
+    parts = items[0][1].split()
+    reworded = " ".join("other" if i % 4 == 0 and i < 600 else word for i, word in enumerate(parts))
+    docs = [(i, f"{prose(i, 100)} {text} {prose(9 + i, 100)}") for i, text in items[:3]]
+    docs += [(4, f"{prose(4, 100)} {reworded}"), (5, f"{prose(5, 50)} what the capital is {prose(6, 50)}"), (6, "who then wrote of zanzor")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = {r.doc_id: r.item_id for r in decontamination.benchmark_matches(frame(spark, docs), benchmark).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 1, 5: None, 6: None}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):
