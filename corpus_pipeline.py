@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm import decontamination, line_dedup, near_dedup, packing, toxicity
-from quorum.llm.queries import table
+from quorum.llm.queries import table, tokenizer_paths
 from quorum.llm.stored import stored, without_ids
 
 ROW_KEY = F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
@@ -44,8 +44,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences for a byte-level model, without documents that have become empty."""
-    return packing.packed_sequences(docs.where("text <> ''"), F.octet_length("text"))
+    """Training sequences with their tokens, without documents that have become empty."""
+    return packing.packed_tokens(docs.where("text <> ''"), *tokenizer_paths())
 
 
 STAGES = [

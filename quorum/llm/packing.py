@@ -10,8 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorum.llm.token_counts import token_encoder, tokenizer_files
+
 LENGTHS = (2048, 4096, 8192, 16384)
 BLOCK_PARTS = 50_000
+BLOCK_TOKENS = 1 << 22
 
 
 def pack(sizes: np.ndarray, lengths: tuple[int, ...], overhead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,3 +102,48 @@ def packed_sequences(docs: DataFrame, size: Column, lengths: tuple[int, ...] = L
     rows = docs.select("doc_id", F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"), F.spark_partition_id().cast("bigint").alias("task"))
     kind = dict(rows.dtypes)["doc_id"]
     return rows.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{name} bigint" for name in names[1:]))
+
+
+def packed_tokens(docs: DataFrame, tokenizer: str, ranks: str | None = None, lengths: tuple[int, ...] = LENGTHS, overhead: int = 64) -> DataFrame:
+    """The tokens of every document, placed in training sequences: one row per part, as `packed_sequences` with tokens as the unit.
+
+    `tokens` has the part's tokens; those of a sequence, by `sequence_offset`, are its content.
+    `tokenizer` and `ranks` are as in `count_tokens`; no special tokens are added, and null
+    counts as empty.  A task packs its rows in blocks of about `BLOCK_TOKENS` tokens.
+    """
+    most, lengths = max(lengths), tuple(lengths)
+    files = docs.sparkSession.sparkContext.broadcast(tokenizer_files(tokenizer, ranks))
+    names = ["doc_id", "part", "part_start", "part_size", "sequence_id", "sequence_length", "sequence_offset", "tokens"]
+
+    def packed(ids: pa.Array, number: list[int], parts: list[np.ndarray], first: int) -> tuple[int, pa.RecordBatch]:
+        sizes, part = np.array([len(p) for p in parts], np.int64), np.array(number, np.int64)
+        bins, offsets, filled = pack(sizes, lengths, overhead)
+        tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(parts)))
+        columns = [part, part * most, sizes, first + bins, filled[bins], offsets]
+        return first + len(filled), pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), tokens], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, first, ids, number, parts, waiting = token_encoder(*files.value), None, [], [], [], 0
+        for batch in batches:
+            if first is None and len(batch):
+                first = batch.column(2)[0].as_py() << 36
+            kind, known = batch.schema.field(0).type, {}
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                if text not in known:
+                    known[text] = np.asarray(encode(text), np.int32)
+                for i in range(max(1, -(-len(known[text]) // most))):
+                    ids.append(doc)
+                    number.append(i)
+                    parts.append(known[text][i * most : (i + 1) * most])
+                    waiting += len(parts[-1])
+                    if waiting >= BLOCK_TOKENS or len(parts) >= BLOCK_PARTS:
+                        first, done = packed(pa.array(ids, kind), number, parts, first)
+                        yield done
+                        ids, number, parts, waiting = [], [], [], 0
+        if parts:
+            yield packed(pa.array(ids, kind), number, parts, first)[1]
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.spark_partition_id().cast("bigint").alias("task"))
+    kind = dict(rows.dtypes)["doc_id"]
+    return rows.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{name} bigint" for name in names[1:-1]) + ", tokens array<int>")

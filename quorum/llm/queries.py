@@ -26,6 +26,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_paths() -> tuple[str, str]:
+    """Definition and rank file of the tokenizer; `TOKENIZER_DIR` names their folder."""
+    return tuple(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
+
+
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document, learned from four fifths of the labels."""
     docs = table(spark, folder, "documents")
@@ -60,8 +65,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences of 2 to 16 KiB for a byte-level model: where each part of each document goes."""
-    return packing.packed_sequences(table(spark, folder, "documents"), F.octet_length("text"))
+    """Training sequences of 2,048 to 16,384 tokens: the tokens of each part of each document, and where they go."""
+    return packing.packed_tokens(table(spark, folder, "documents"), *tokenizer_paths())
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,12 +94,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, with a new cache; `TOKENIZER_DIR` names the folder of tokenizers."""
-    tokenizers = os.environ["TOKENIZER_DIR"]
+    tokenizer, ranks = tokenizer_paths()
     counted = token_counts.count_tokens(
         table(spark, folder, "documents").select("doc_id", "text"),
-        os.path.join(tokenizers, "byte_bpe_50k.json"),
+        tokenizer,
         cache=shared_folder(spark),
-        ranks=os.path.join(tokenizers, "byte_bpe_50k.tiktoken"),
+        ranks=ranks,
     )
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 

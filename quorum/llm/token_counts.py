@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -15,8 +15,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CACHE = "tokenizer string, digest string, n_tokens bigint"
 
 
-def _counter(definition: str, ranks: bytes | None):
-    """A function from a text to its number of tokens.
+def token_encoder(definition: str, ranks: bytes | None) -> Callable[[str], Sequence[int]]:
+    """A function from a text to its tokens.
 
     Merging by ranks gives the same tokens as the definition at a fifth of the time.  Texts that
     hold the string of a special token, or that the faster library refuses, go by the definition.
@@ -25,7 +25,7 @@ def _counter(definition: str, ranks: bytes | None):
 
     exact = Tokenizer.from_str(definition)
     special = [t.content for t in exact.get_added_tokens_decoder().values()]
-    plain = lambda text: len(exact.encode(text, add_special_tokens=False).ids)
+    plain = lambda text: exact.encode(text, add_special_tokens=False).ids
     if ranks is None:
         return plain
     import tiktoken
@@ -33,15 +33,25 @@ def _counter(definition: str, ranks: bytes | None):
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     fast = tiktoken.Encoding("counts", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
-    def count(text: str) -> int:
+    def encode(text: str) -> Sequence[int]:
         if any(s in text for s in special):
             return plain(text)
         try:
-            return len(fast.encode_ordinary(text))
+            return fast.encode_to_numpy(text)
         except ValueError:
             return plain(text)
 
-    return count
+    return encode
+
+
+def tokenizer_files(tokenizer: str, ranks: str | None) -> tuple[str, bytes | None]:
+    """Contents of a tokenizer definition and, if given, of its rank file."""
+    with open(tokenizer, encoding="utf-8") as f:
+        definition = f.read()
+    if not ranks:
+        return definition, None
+    with open(ranks, "rb") as f:
+        return definition, f.read()
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, ranks: str | None = None) -> DataFrame:
@@ -54,20 +64,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, ranks: str | None
     encoded, and their counts are appended.  All columns stay.
     """
     spark = docs.sparkSession
-    with open(tokenizer, encoding="utf-8") as f:
-        definition = f.read()
-    merges = None
-    if ranks:
-        with open(ranks, "rb") as f:
-            merges = f.read()
+    definition, merges = tokenizer_files(tokenizer, ranks)
     version = hashlib.sha256(definition.encode()).hexdigest()
     parts = spark.sparkContext.broadcast((definition, merges))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
+        tokens_of = None
         for batch in batches:
-            count = count or _counter(*parts.value)
-            tokens = [count(text.as_py()) for text in batch.column(1)]
+            tokens_of = tokens_of or token_encoder(*parts.value)
+            tokens = [len(tokens_of(text.as_py())) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64())], ["digest", "n_tokens"])
 
     known = lambda: spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)

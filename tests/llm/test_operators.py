@@ -158,6 +158,22 @@ def test_packed_sequences_hold_every_character_once(spark):
     assert sorted(r.part_size for r in got if r.doc_id in (2, 3)) == [0, 0, 100] and [r.part_size for r in got if r.doc_id is None] == [1]
 
 
+def test_packed_tokens_rebuild_every_text(spark):
+    from tokenizers import Tokenizer
+
+    path, ranks = (os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
+    texts = {1: prose(1, 150), 2: "é 中文 and more", 3: None, 4: prose(1, 150), 5: "<|endoftext|> a"}
+    got = packing.packed_tokens(frame(spark, texts.items()), path, ranks, (50, 100)).collect()
+    exact = Tokenizer.from_file(path)
+    for i, text in texts.items():
+        own = sorted((r.part_start, r.tokens) for r in got if r.doc_id == i)
+        assert sum((tokens for _, tokens in own), []) == exact.encode(text or "", add_special_tokens=False).ids
+    for sequence in {r.sequence_id for r in got}:
+        own = sorted((r.sequence_offset, r.part_size, len(r.tokens), r.sequence_length) for r in got if r.sequence_id == sequence)
+        assert [at for at, *_ in own] == [sum(size for _, size, *_ in own[:i]) for i in range(len(own))]
+        assert all(size == n for _, size, n, _ in own) and sum(size for _, size, *_ in own) <= own[0][3]
+
+
 def test_benchmark_matches_against_brute_force(spark):
     items = [(i, prose(100 + i, 15 + 5 * i)) for i in range(6)] + [(9, ""), (10, None)]
     reworded = items[3][1].split()
