@@ -139,6 +139,14 @@ def test_personal_data(spark):
     assert shown.first()[0] == "to [email]!"
 
 
+def test_account_number_before_other_words_and_numbers(spark):
+    # made-up and example numbers
+    number, short = "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    texts = [f"{number} BIC COBADEFF", f"to {number} 12345 and {short} A", f"{number[:-1]}1 BIC", f"{number}7"]
+    found = [r.spans for r in personal_data.personal_data(frame(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert [[text[s.start : s.end] for s in spans if s.kind == "iban"] for text, spans in zip(texts, found)] == [[number], [number, short], [], []]
+
+
 def test_packing():
     rng = np.random.default_rng(2)
     sizes = np.append(rng.integers(0, 101, 500), [100, 0, 0])
