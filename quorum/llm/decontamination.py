@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.near_dedup import SLOT_BITS, word_frequencies
-from quorum.llm.words import slices, slots, word_reader
+from quorum.llm.words import slices, slots, spaced, word_reader
 
 
 def common_words(item: list[int], text: list[int]) -> int:
@@ -114,8 +114,8 @@ def benchmark_matches(
     so each passage of up to twice the item's length lies in one.
     """
     spark = docs.sparkSession
-    text = F.lower(F.coalesce("text", F.lit("")))
-    answers = F.lower(F.coalesce("answer", F.lit(""))) if "answer" in benchmark.columns else F.lit("")
+    text = spaced(F.coalesce("text", F.lit("")))
+    answers = spaced(F.coalesce("answer", F.lit(""))) if "answer" in benchmark.columns else F.lit("")
     asked = benchmark.where("item_id is not null").select("item_id", text.alias("text"), answers.alias("answer")).toPandas().sort_values("item_id")
     read = word_reader()
     tokens = lambda column: (lambda found: np.split(found.hashes, found.first[1:-1]))(read(pa.array(column, pa.string()))) if len(column) else []

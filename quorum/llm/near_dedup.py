@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quorum.llm.groups import similar_groups
 from quorum.llm.stored import only_ids, stored, without_ids
-from quorum.llm.words import mixed, shingles, slices, slots, word_reader
+from quorum.llm.words import mixed, shingles, slices, slots, spaced, word_reader
 
 SLOT_BITS = 18
 DRAW_BITS = 14
@@ -112,8 +112,8 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = own.select("doc_id", F.xxhash64("text").alias("id"), F.lower("text").alias("text"))
-    n, frequencies = word_frequencies(own.select(F.lower("text").alias("text")))
+    keyed = own.select("doc_id", F.xxhash64("text").alias("id"), spaced(F.col("text")).alias("text"))
+    n, frequencies = word_frequencies(own.select(spaced(F.col("text")).alias("text")))
     weights = spark.sparkContext.broadcast(damped_idf(n, frequencies))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.stored import stored
-from quorum.llm.words import shingles, slices, slots, word_reader
+from quorum.llm.words import shingles, slices, slots, spaced, word_reader
 
 FEATURE_BITS = 20
 STEMS = (4, 5)
@@ -100,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20)))
     text = F.coalesce("text", F.lit(""))
     signs = F.array(*[text.rlike(p).cast("int") for p in PATTERNS.values()])
-    rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", signs.alias("signs"), F.lower(text).alias("text")).distinct()
+    rows = docs.join(F.broadcast(sample), "doc_id").select("toxic", signs.alias("signs"), spaced(text).alias("text")).distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_reader(STEMS)
@@ -177,7 +177,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("text_id"), F.lower(text).alias("text"))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_id"), spaced(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, fitted = word_reader(STEMS), shared.value

@@ -1,7 +1,8 @@
 """Hashed words, word stems and word shingles of whole Arrow text columns, computed with numpy.
 
 A word is a run of ASCII letters, digits and non-ASCII characters; every other
-character separates words.  Callers lower-case texts in Spark first.  All
+character separates words.  Callers first pass texts through `spaced` in Spark, which
+sets other punctuation, and characters of scripts without spaces, apart.  All
 functions work on many texts at once, in slices of bounded size, so that very
 long and very many texts need the same memory.
 """
@@ -13,9 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 17
 
+# The ranges come first, as they are quick to rule out.
+SEPARATORS = r"[\x{80}-\x{10FFFF}&&[\p{P}\p{S}\p{Z}\p{Cc}\x{200B}]]"
+UNSPACED = r"([\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
+
+
+def spaced(text: Column) -> Column:
+    """The text in lower case, with spaces for non-ASCII punctuation, symbols and spaces.
+
+    Every character of a script that writes no spaces between words becomes a word.
+    """
+    lower = F.lower(text)
+    parted = F.regexp_replace(F.regexp_replace(lower, SEPARATORS, " "), UNSPACED, " $1 ")
+    return F.when(F.octet_length(lower) > F.length(lower), parted).otherwise(lower)
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from quorum.llm import (
     token_counts,
     toxicity,
     warc,
+    words,
 )
 
 SCHEMA = "doc_id bigint, text string, id string, size string, bucket string"
@@ -64,6 +66,22 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 5, 6, 9]
 
 
+def test_words_beside_typographic_marks_and_in_scripts_without_spaces(spark):
+    texts = ["¡Idiota! «uno»—dos… niño\u00a0x", "!idiota! 'uno' - dos... niño x", "我们在家,ABC", "我 们 在 家 abc", None]
+    got = [r[0] for r in frame(spark, enumerate(texts)).orderBy("doc_id").select(words.spaced(F.col("text"))).collect()]
+    hashes = [words.word_reader()(pa.array([text])).hashes.tolist() for text in got[:4]]
+    assert hashes[0] == hashes[1] and len(hashes[0]) == 5
+    assert hashes[2] == hashes[3] and len(hashes[2]) == 5 and got[4] is None
+
+
+def test_near_duplicates_in_a_script_without_spaces(spark):
+    # made-up text of random characters
+    rng = random.Random(8)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(300))
+    got = near_dedup.near_duplicates(frame(spark, [(1, text), (2, f"{text[:150]}的{text[151:]}"), (3, text[::-1])])).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(1, 1), (2, 1), (3, 3)}
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(rng.randint(100, 160), rng.randint(100, 160)) for _ in range(40)] + [(200, 201), (201, 200), (300, 300)]
