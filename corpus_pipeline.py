@@ -7,14 +7,17 @@ return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from quorum.llm.queries import table, tokenizer_paths
 from quorum.llm.stored import stored, without_ids
 
-ROW_KEY = F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+def row_key() -> Column:
+    """A hash of a row's doc_id and text."""
+    return F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +25,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
     labels = table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
     scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
     toxic = scores.where("score >= 0.5").select(F.xxhash64("doc_id", "text_id").alias("_key")).distinct()
-    return without_ids(docs.withColumn("_key", ROW_KEY), stored(toxic), "_key").drop("_key")
+    return without_ids(docs.withColumn("_key", row_key()), stored(toxic), "_key").drop("_key")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
     """Documents that hold no benchmark item."""
     matches = decontamination.benchmark_matches(docs, table(spark, folder, "benchmark"))
     leaked = matches.where("contaminated").select(F.xxhash64("doc_id", "text_id").alias("_key")).distinct()
-    return without_ids(docs.withColumn("_key", ROW_KEY), stored(leaked), "_key").drop("_key")
+    return without_ids(docs.withColumn("_key", row_key()), stored(leaked), "_key").drop("_key")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
