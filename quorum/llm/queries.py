@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from quorum.llm import (
     decontamination,
     exact_dedup,
+    filter_audit,
     line_dedup,
     near_dedup,
     packing,
     personal_data,
+    repeats,
     sharding,
+    source_audit,
     token_counts,
     toxicity,
     warc,
@@ -112,3 +115,27 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most typical terms."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, per language."""
+    failures = filter_audit.document_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    audit = filter_audit.filter_interactions(failures)
+    return audit.select("part", "filter_order", "step", *filter_audit.COUNTS, "shapley")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in passages of 400 bytes that repeat anywhere, and a digest of the rest."""
+    cut = repeats.without_repeated_passages(table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
