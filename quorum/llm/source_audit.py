@@ -232,17 +232,17 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     order = Window.partitionBy("lang").orderBy("source")
     total = F.coalesce("n", F.lit(0)) + F.coalesce("v", F.lit(0))
     none = F.when(total > 0, _share("0", "coalesce(n, 0) + coalesce(v, 0)")).otherwise(1)
-    groups = stored(groups.select("lang", "source", total.alias("total"), none.alias("none"), (F.row_number().over(order) - 1).cast("bigint").alias("place")))
+    language = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("lang")) + F.coalesce("v", F.lit(0))
+    groups = stored(groups.select("lang", "source", total.alias("total"), language.alias("language"), none.alias("none"), (F.row_number().over(order) - 1).cast("bigint").alias("place")))
 
-    shares = stored(counts.join(groups, ["lang", "source"]).select("lang", "source", "place", "ordinal", "n", _share("n", "total").alias("p")))
+    shares = stored(counts.join(groups, ["lang", "source"]).select("lang", "source", "place", "ordinal", "n", "language", _share("n", "total").alias("p")))
     others = groups.select("lang", F.col("place").alias("other"), F.col("source").alias("item"))
     pairs = groups.join(others, "lang").where("place <> other").join(_pair_sums(shares, groups), ["lang", "place", "other"], "left")
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.withColumn("value", F.coalesce("value", F.lit(0))).select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
 
-    whole = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"))
-    language = whole.groupBy("lang").agg(F.sum("n").alias("n_lang")).join(kept, "lang").select("lang", (F.col("n_lang") + F.col("v")).alias("total"))
-    expected = whole.join(language, "lang").select("lang", "ordinal", _share("n", "total").alias("q"))
+    whole = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.max("language").alias("language"))
+    expected = whole.select("lang", "ordinal", _share("n", "language").alias("q"))
     used_more = shares.join(expected, ["lang", "ordinal"]).where("p > q").withColumn("value", F.expr("((p - q) * (p - q)) div q"))
     by_ordinal = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "ordinal")
     best = used_more.withColumn("rank", F.row_number().over(by_ordinal)).where(F.col("rank") <= top_terms)
