@@ -21,7 +21,7 @@ from quorum.llm.words import _powers, mixed, text_buffers
 LENGTH = 400
 GRAM = 64
 CHUNK = 1 << 21
-GROUP = 1000
+GROUP = 10_000
 
 
 class ByteRuns:
@@ -210,7 +210,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     `kept` (the remaining bytes joined; a cut may fall inside a character).
 
     `gram` and `group` only affect speed: the length of the byte runs that name windows, and
-    the most different passages of one name that are compared inside one task.
+    the most different passages of one name that are compared inside one task (10,000 have some 2 million windows,
+    which take about 100 MB).  Windows of names with more become rows of their own.
     """
     texts = _texts(docs)
     found = repeated_windows(texts, length, gram, group).distinct()
