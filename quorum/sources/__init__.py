@@ -2,7 +2,7 @@
 
 from quorum.sources.json_files import land_raw_documents, read_landed_texts, read_roster_json, read_votings_json
 from quorum.sources.json_files import read_json_texts, rosters_from_texts, votings_from_texts
-from quorum.sources.parquet import read_table, written_counts, write_table
+from quorum.sources.parquet import publish, read_table, read_version, stage_table, table_folders, write_table, written_counts
 from quorum.sources.tables import landed_files, listings, read_input, rosters, votings
 
 __all__ = [
@@ -13,7 +13,11 @@ __all__ = [
     "read_landed_texts",
     "read_roster_json",
     "read_json_texts",
+    "publish",
     "read_table",
+    "read_version",
+    "stage_table",
+    "table_folders",
     "rosters_from_texts",
     "read_votings_json",
     "rosters",

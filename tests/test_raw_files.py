@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quorum import schemas, sources
@@ -89,24 +88,52 @@ def test_member_never_voting_on_strict_lines_has_null_agreement(spark):
     assert mp5 and all(r.n_compared == 0 and r.agreement_pct is None for r in mp5)
 
 
-def test_rerun_gives_the_same_tables_under_a_new_root(spark, scratch):
-    root = f"{scratch}/second"
+def test_rerun_on_the_same_root_replaces_the_tables(spark, scratch):
     votings, rosters = corpus.frames(spark)
+    folders = lambda name: sources.table_folders(spark, f"{scratch}/gold", name)
+    rows = lambda: sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str)
     first = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
-    facts = sorted(map(tuple, sources.read_table(spark, f"{scratch}/gold", "loyalty_facts").collect()), key=str)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        pipeline.raw_to_gold(spark, votings, rosters, scratch)
-    second = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, root).collect()), key=str)
-    assert first == second
-    assert sorted(map(tuple, sources.read_table(spark, f"{root}/gold", "loyalty_facts").collect()), key=str) == facts
-    # tables are ordinary Parquet folders
-    assert spark.read.parquet(f"{root}/gold/loyalty_facts").count() == len(facts)
+    facts, before = rows(), folders("loyalty_facts")
+    reader = sources.read_table(spark, f"{scratch}/gold", "loyalty_facts")
+    second = sorted(map(tuple, pipeline.raw_to_gold(spark, votings, rosters, scratch).collect()), key=str)
+    assert first == second and rows() == facts
+    assert not set(before) & set(folders("loyalty_facts"))
+    assert reader.count() == len(facts)  # opened before the second run
+    # a current table opens as ordinary Parquet
+    plain = spark.read.option("basePath", f"{scratch}/gold/loyalty_facts").parquet(*folders("loyalty_facts"))
+    assert plain.count() == len(facts) and "term" in plain.columns
     names = pipeline.register_tables(spark, f"{scratch}/silver", f"{scratch}/gold")
     assert len(names) == 8
     assert spark.sql("SELECT count(*) AS n FROM loyalty_facts").first().n == 17
     assert spark.sql("SELECT count(*) AS n FROM party_lines WHERE party_line_strict IS NOT NULL").first().n == 4
 
 
+def test_a_second_write_drops_absent_terms_and_may_read_the_first(spark, scratch):
+    row = lambda term, club: (term, 1, 1, 1, club, "YES", "YES", True)
+    write = lambda rows: sources.write_table(spark.createDataFrame(rows, schemas.VOTES), scratch, "votes")
+    read = lambda: sources.read_table(spark, scratch, "votes")
+    with pytest.raises(FileNotFoundError):
+        read()
+    write([row(1, "A"), row(2, "B"), row(None, "C")])
+    assert sorted(r.club_at_vote for r in read().collect()) == ["A", "B", "C"]
+    sources.write_table(read().where("term = 2"), scratch, "votes")
+    assert [(r.term, r.club_at_vote) for r in read().collect()] == [(2, "B")]
+    write([])
+    assert read().count() == 0
+
+
+def test_publishing_some_terms_leaves_the_others(spark, scratch):
+    row = lambda term, club: (term, 1, 1, 1, club, "YES", "YES", True)
+    frame = lambda rows: spark.createDataFrame(rows, schemas.VOTES)
+    sources.write_table(frame([row(1, "A"), row(2, "B"), row(3, "C"), row(None, "D")]), scratch, "votes")
+    before = sources.table_folders(spark, scratch, "votes")
+    version = sources.stage_table(frame([row(1, "new"), row(2, "unpublished"), row(None, "null")]), scratch, "votes")
+    assert sources.read_table(spark, scratch, "votes").count() == 4
+    sources.publish(spark, scratch, "votes", version, [1, 3, None])
+    assert {(r.term, r.club_at_vote) for r in sources.read_table(spark, scratch, "votes").collect()} == {(1, "new"), (2, "B"), (None, "null")}
+    assert [f for f in sources.table_folders(spark, scratch, "votes") if f in before] == [f for f in before if f.endswith("term=2")]
+
+
 def test_mistyped_fields_do_not_lose_their_record(spark, scratch):
     # made-up files with a wrong type in the header, in a ballot and in a roster entry
     voting = """{"term": 9, "sitting": 1, "votingNumber": 4, "kind": "ELECTRONIC", "majorityVotes": "231", "title": 7,
