@@ -27,7 +27,7 @@ from quorum.operators import (
     sketches,
     summaries,
 )
-from quorum.plans import pipeline
+from quorum.plans import pipeline, refresh
 from quorum.streaming import landing
 from quorum.streaming import votings as sv
 
@@ -359,9 +359,19 @@ def parse_landed_rosters(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_landed_votings(spark: SparkSession, root: str) -> DataFrame:
     """Write the votings table with landed documents merged in; return the winning version of each voting."""
-    votings, files = sources.votings(spark, root), sources.landed_files(spark, root)
-    ingest.merged_votings(votings, files).write.parquet(output_root(spark, "votings"))
-    return ingest.merge_landed_votings(votings, files)
+    merged = ingest.merged_votings(sources.votings(spark, root), sources.landed_files(spark, root))
+    out = output_root(spark, "votings")
+    merged.write.parquet(out)
+    return ingest.winning_versions(spark.read.schema(merged.schema).parquet(out))
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed voting documents into stored gold tables; rows removed and added per table and term."""
+    out = output_root(spark, "lake")
+    votings, rosters = sources.votings(spark, root), sources.rosters(spark, root)
+    pipeline.build_silver(spark, votings, rosters, f"{out}/silver")
+    pipeline.build_gold(spark, f"{out}/silver", f"{out}/gold")
+    return refresh.refresh_gold(spark, votings, sources.landed_files(spark, root), rosters, f"{out}/gold")
 
 
 def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
