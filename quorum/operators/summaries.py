@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quorum import schemas
 from quorum.functions import count_where
+from quorum.operators import gold, silver
 from quorum.operators.quality import ballot_count, ballots_where
 
 VK = schemas.VK
@@ -283,3 +284,26 @@ def club_loyalty_summary(career: DataFrame, threshold: float = 80.0) -> DataFram
         F.avg(strict).alias("mean_loyalty_strict_voted_pct"),
         count_where(simple < F.lit(threshold)).alias("n_below_threshold"),
     )
+
+
+def decisive_dissent(docs: DataFrame) -> DataFrame:
+    """Electronic votings that went another way than if every member had followed their own club.
+
+    `passed` compares the YES ballots with the majority needed, `yes_if_loyal` the ballots there would
+    be if each club had voted as one.  Ballots without a club, and of clubs without a plurality, stay as cast;
+    votings without a stated majority are left out.  `n_dissenters` counts ballots against the own club's line.
+    """
+    electronic = docs.where(F.col("kind") == schemas.ELECTRONIC).withColumn("majority_vote", F.col("majorityVotes"))
+    carry = ("title", "majority_vote", "source_path")
+    lines = gold.party_lines(silver.votes(electronic.where("majority_vote is not null"), *carry), carry=carry)
+    line = F.col("party_line_simple")
+    led = F.col("club_at_vote").isNotNull() & line.isin(*schemas.CAST_LABELS)
+    loyal = F.when(led, F.when(line == "YES", F.col("voted_count")).otherwise(0)).otherwise(F.col("yes_count"))
+    against = F.when(led, F.col("voted_count") - F.col("max_votes")).otherwise(0)
+    per_voting = lines.groupBy(*schemas.VK, *carry).agg(
+        F.sum("yes_count").alias("yes_count"), F.sum(loyal).alias("yes_if_loyal"), F.sum(against).alias("n_dissenters")
+    )
+    passed = F.col("yes_count") >= F.col("majority_vote")
+    return per_voting.where(passed != (F.col("yes_if_loyal") >= F.col("majority_vote"))).select(
+        *schemas.VK, "title", "majority_vote", "yes_count", "yes_if_loyal", passed.alias("passed"), "n_dissenters"
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from quorum import sources
 from quorum.operators import (
+    corrections,
     gold,
     graphs,
     ingest,
+    members,
     positions,
     prediction,
     quality,
@@ -220,6 +222,16 @@ def roster_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.roster_quality(sources.rosters(spark, root))
 
 
+def ballot_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose ballots changed between one fetch of a voting document and the next."""
+    return corrections.ballot_corrections(sources.votings(spark, root))
+
+
+def identify_unlisted_members(spark: SparkSession, root: str) -> DataFrame:
+    """Names of voting members whom the rosters lack, and their identities in other terms."""
+    return members.identify_unlisted_members(unknown_members(spark, root), sources.landed_files(spark, root), _mps(spark, root))
+
+
 def vote_label_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per term, voting kind and raw label: ballots and what the label normalises to."""
     return quality.vote_label_profile(_docs(spark, root))
@@ -276,6 +288,20 @@ def club_loyalty_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.club_loyalty_summary(_gold(spark, root).mp_career)
 
 
+def decisive_dissent(spark: SparkSession, root: str) -> DataFrame:
+    """Electronic votings whose outcome was decided by members voting against their own club's line."""
+    return summaries.decisive_dissent(_docs(spark, root))
+
+
+def member_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON report per person, covering every served term, and return the reports as read back."""
+    tables = _gold(spark, root)
+    reports_ = members.member_reports(tables.mp_career, tables.mp_vs_all_parties)
+    out = output_root(spark, "reports")
+    reports_.write.json(out)
+    return spark.read.schema(reports_.schema).json(out)
+
+
 def top_rebels(spark: SparkSession, root: str) -> DataFrame:
     """Per term, the ten members most often against their own club's strict line."""
     return summaries.top_rebels(gold.with_own_line(_electronic(spark, root)))
