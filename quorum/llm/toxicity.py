@@ -61,39 +61,72 @@ def _features(found, used: np.ndarray | None = None) -> tuple[np.ndarray, np.nda
     return both >> FEATURE_BITS, both & ((1 << FEATURE_BITS) - 1)
 
 
-def label_model(votes: np.ndarray, prior: float, accuracy: np.ndarray, trust: float = 10, rounds: int = 25) -> np.ndarray:
-    """Probability that each row is positive, from a rows x voters matrix of 1 (a vote for it) and 0 (none).
+def _blocks(n: int, size: int) -> Iterator[slice]:
+    return (slice(lo, lo + size) for lo in range(0, n, size))
+
+
+def _sums(index: np.ndarray, size: int, weights=None) -> np.ndarray:
+    """`np.bincount` in blocks, so that long arrays need no copies; `weights` maps a slice to its weights."""
+    total = np.zeros(size)
+    for part in _blocks(len(index), 1 << 20):
+        total += np.bincount(index[part], weights=None if weights is None else weights(part), minlength=size)
+    return total
+
+
+def label_model(
+    row: np.ndarray, voter: np.ndarray, n: int, prior: float, accuracy: np.ndarray, trust: float = 10, rounds: int = 25
+) -> np.ndarray:
+    """Probability that each of `n` rows is positive; voter `voter[i]` fires for row `row[i]`, rows in order.
 
     Expectation maximisation over the voters' accuracies: how often a row is positive when the
     voter fires.  A voter that does not fire says nothing, as most know one language or one
     word.  `accuracy` is the first guess and counts as `trust` votes throughout.  In each round, the correlation that voters keep
     when the label is known lowers the say of those that fire together: if they always do, they
     count as one.
+
+    Votes stay pairs of row and voter; only blocks of 1,000 rows are ever spread over all voters.
     """
     odds = lambda p: np.log(p / (1 - p))
-    say, fires = votes, votes.sum(axis=0)
+    many = len(accuracy)
+    edge = np.searchsorted(row, np.arange(0, n + 1000, 1000))
+
+    def spread_out() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for k, (lo, hi) in enumerate(zip(edge[:-1], edge[1:])):
+            own, block = row[lo:hi] - 1000 * k, np.zeros((1000, many))
+            block[own, voter[lo:hi]] = 1
+            yield slice(lo, hi), own, block
+
+    together = np.zeros((many, many))
+    for _, _, block in spread_out():
+        together += block.T @ block
+    fires, say = np.diag(together).copy(), np.ones(len(row))
     accuracy = guess = np.clip(accuracy, 0.01, 0.99)
-    belief = np.full(len(votes), prior)
+    belief = np.full(n, prior)
     for _ in range(rounds):
-        belief = 1 / (1 + np.exp(-np.clip(odds(prior) + say @ (odds(accuracy) - odds(prior)), -30, 30)))
-        hits = belief @ votes
+        weight = odds(accuracy) - odds(prior)
+        belief = 1 / (1 + np.exp(-np.clip(odds(prior) + np.bincount(row, weights=say * weight[voter], minlength=n), -30, 30)))
+        hits = np.bincount(voter, weights=belief[row], minlength=many)
         accuracy = np.clip((hits + trust * guess) / (fires + trust), 0.01, 0.99)
-        positive, negative = hits / max(belief.sum(), 1e-9), (fires - hits) / max((1 - belief).sum(), 1e-9)
-        rest = votes - np.outer(belief, positive) - np.outer(1 - belief, negative)
-        spread = rest.T @ rest / len(votes)
+        # covariance of the votes after each kind's own rate is taken away
+        kinds = np.stack([belief, 1 - belief])
+        rates = np.stack([hits, fires - hits]) / np.maximum(kinds.sum(axis=1), 1e-9)[:, None]
+        shared = np.stack([hits, fires - hits]).T @ rates
+        spread = (together - shared - shared.T + rates.T @ (kinds @ kinds.T) @ rates) / n
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
         related = np.clip(spread / np.outer(scale, scale), 0, 1)
-        say = votes / np.maximum(votes @ related, 1)
+        for part, own, block in spread_out():
+            say[part] = 1 / np.maximum((block @ related)[own, voter[part]], 1)
     return belief
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, most_voters: int = MOST_VOTERS) -> ToxicityModel:
     """Fit a model on at most about `fit_rows` documents that `labels` (`doc_id`, `toxic`) covers.
 
     The sample is drawn by a hash of doc_id.  Of labels that repeat a doc_id, the greatest
     counts; null labels don't, and texts that share their
     least or greatest hash of five words, as most near copies do, count once.  Without labelled examples of both kinds, the insult lists and
-    patterns vote alone, with a prior of one text in twenty.
+    patterns vote alone, with a prior of one text in twenty.  Of the words and stems that examples tie to toxic
+    texts, the `most_voters` with the most such texts vote; the classifier learns from all words.
     """
     labels = stored(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     part = min(1.0, fit_rows / max(labels.count(), 1))
@@ -123,36 +156,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
         return ToxicityModel(float(np.log(1 / 19)), np.zeros(size, np.float32))
     toxic = table["toxic"].to_numpy() > 0
     lists = table["slots"].combine_chunks()
-    slot = lists.flatten().to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(n), lists.value_lengths().to_numpy())
-    signs = np.array(table["signs"].to_pylist(), dtype=np.float64).reshape(n, len(PATTERNS))
+    signs = np.array(table["signs"].to_pylist(), dtype=bool).reshape(n, len(PATTERNS))
+    del table
+    slot = lists.flatten().to_numpy()
+    owner = np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy())
 
-    words = word_reader()
-    insults = [np.isin(slot, slots(words(pa.array([text])).hashes, FEATURE_BITS)) for text in INSULTS.values()]
-    listed = np.stack([np.bincount(owner[hit], minlength=n) > 0 for hit in insults], axis=1).astype(np.float64)
-    hits, total = np.bincount(slot[toxic[owner]], minlength=size), np.bincount(slot, minlength=size)
+    hits = _sums(slot, size, lambda part: toxic[owner[part]])
+    total = _sums(slot, size)
     purity = hits / np.maximum(total, 1)
     chosen = np.flatnonzero((hits >= 6) & (purity > 0.9))
-    chosen = chosen[np.argsort(-hits[chosen] * purity[chosen], kind="stable")][:MOST_VOTERS]
-    place = np.full(size, -1)
-    place[chosen] = np.arange(len(chosen))
-    terms = np.zeros((n, len(chosen)))
-    own = place[slot] >= 0
-    terms[owner[own], place[slot[own]]] = 1
-    votes = np.concatenate([listed, signs, terms], axis=1)
+    chosen = chosen[np.argsort(-hits[chosen] * purity[chosen], kind="stable")][:most_voters]
+
+    # voters: the insult lists, then the patterns, then the chosen words and stems
+    words = word_reader()
+    insults = [np.unique(slots(words(pa.array([text])).hashes, FEATURE_BITS)) for text in INSULTS.values()]
+    votes = [np.stack(np.nonzero(signs)) + [[0], [len(insults)]]]
+    for voter, own in enumerate([*insults, chosen]):
+        place = np.full(size, -1, np.int32)
+        place[own] = np.arange(len(own)) + len(insults) + len(PATTERNS) if own is chosen else voter
+        hit = np.concatenate([part.start + np.flatnonzero(place[slot[part]] >= 0) for part in _blocks(len(slot), 1 << 20)] or [np.zeros(0, int)])
+        votes.append(np.stack([owner[hit], place[slot[hit]]]))
+    row, voter = np.unique(np.concatenate(votes, axis=1), axis=1)
+    many = len(insults) + len(PATTERNS) + len(chosen)
 
     both = 0 < toxic.sum() < n
     prior = float(np.clip(toxic.mean(), 0.001, 0.5)) if both else 0.05
-    known = toxic if both else listed.any(axis=1)
-    belief = label_model(votes, prior, (known @ votes + prior) / (votes.sum(axis=0) + 1))
-    return _classifier(owner, slot, belief, size)
+    known = toxic if both else np.bincount(row[voter < len(insults)], minlength=n) > 0
+    accuracy = (np.bincount(voter, weights=known[row], minlength=many) + prior) / (np.bincount(voter, minlength=many) + 1)
+    return _classifier(owner, slot, label_model(row, voter, n, prior, accuracy), size)
 
 
 def _classifier(owner: np.ndarray, slot: np.ndarray, belief: np.ndarray, size: int, steps: int = 400) -> ToxicityModel:
     """Logistic regression on probabilities, over the slots that tell the two kinds of text apart."""
     n, base = len(belief), belief.mean()
-    total = np.bincount(slot, minlength=size)
-    surplus = np.bincount(slot, weights=belief[owner], minlength=size) - base * total
+    total = _sums(slot, size)
+    surplus = _sums(slot, size, lambda part: belief[owner[part]]) - base * total
     used = (total >= 3) & (np.abs(surplus) > 3.5 * np.sqrt(total * base * (1 - base) + 1e-9))
     keep = used[slot]
     owner, column = owner[keep], np.cumsum(used)[slot[keep]] - 1
