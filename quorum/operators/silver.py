@@ -7,6 +7,7 @@ cross-club lines) reuses that partitioning instead of shuffling ballots again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +29,27 @@ def latest_documents(votings: DataFrame) -> DataFrame:
     """One row per `source_path`: the fetch with the greatest `fetched_at`, whatever its header says.
 
     A later fetch overwrites the file in the landing folder, and rows equal in path and
-    fetch time are copies of one file, so exactly one row survives.  The partial aggregate
-    runs before the shuffle, so copies and older fetches collapse where they are read.  Each
-    column is its own `max_by`, so columns that no later step uses are pruned before the
-    scan.  The
-    result is partitioned on the path, which later per-document steps reuse.
+    fetch time are copies of one file, so exactly one row survives.  Rows without a path are left out.
+
+    For a table read from Parquet files, the winning row of each path is found by its place (file and row) from
+    paths and times alone.  The documents are then shuffled once, on their path, and looked up in a hash table of winners: their
+    ballots are never sorted, and filters on them reach the scan.  Other tables are aggregated by path.
+    The result is partitioned on the path, which later per-document steps reuse.
     """
-    keyed = keyed_documents(votings)
+    keyed = keyed_documents(votings).where("source_path is not null")
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias("_place")
+    try:
+        placed = votings.select("*", place)
+    except AnalysisException:  # not read from files
+        return _latest_by_aggregate(keyed)
+    winners = placed.groupBy("source_path").agg(F.max_by("_place", F.struct("fetched_at", "_place")).alias("_latest"))
+    found = keyed_documents(placed).join(winners.hint("shuffle_hash"), "source_path")
+    # two inequalities, as an equality would make the place part of the partitioning
+    return found.where("_place <= _latest and _place >= _latest").select(*keyed.columns)
+
+
+def _latest_by_aggregate(keyed: DataFrame) -> DataFrame:
+    """The partial aggregate runs before the shuffle, so copies and older fetches collapse where they are read."""
     rest = [c for c in keyed.columns if c not in ("source_path", "fetched_at")]
     picks = [F.max("fetched_at").alias("fetched_at")] + [F.max_by(c, "fetched_at").alias(c) for c in rest]
     return keyed.groupBy("source_path").agg(*picks).select(*keyed.columns)

@@ -13,10 +13,13 @@ def test_gold_plan_shape(spark, data_dir, name, capsys):
     header = plan.split("\n\n")[0]
     assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # the nested documents are read once and shuffled once, on their path
-    assert header.count("Scan parquet") == (1 if name == "party_lines" else 2)  # votings, and rosters
-    assert plan.count("votings.parquet") == 1
-    assert plan.count("hashpartitioning(source_path#") == 1
+    # votings twice, as paths and times and then as documents, and rosters
+    assert header.count("Scan parquet") == (2 if name == "party_lines" else 3)
+    scans = [part for part in plan.split("\n\n") if "Scan parquet" in part and "votings.parquet" in part]
+    schemas_ = [line for part in scans for line in part.splitlines() if line.startswith("ReadSchema")]
+    assert sorted("votes:" in line for line in schemas_) == [False, True]
+    # each is shuffled once, on the path
+    assert plan.count("hashpartitioning(source_path#") == 2
 
 
 def test_term_filter_prunes_written_partitions(spark, data_dir, scratch, capsys):
@@ -32,13 +35,27 @@ def test_term_filter_prunes_written_partitions(spark, data_dir, scratch, capsys)
     assert set(r.term for r in df.select("term").distinct().collect()) <= {3}
 
 
-def test_latest_fetch_collapses_copies_before_the_shuffle(spark, data_dir, capsys):
+def test_latest_fetch_is_found_without_sorting_ballots(spark, data_dir, capsys):
     from quorum import sources
     from quorum.operators import silver
 
-    silver.latest_documents(sources.votings(spark, f"{data_dir}/sf0.001")).explain("formatted")
-    header = capsys.readouterr().out.split("\n\n")[0]
+    docs = silver.latest_documents(sources.votings(spark, f"{data_dir}/sf0.001")).where("kind = 'ELECTRONIC'")
+    docs.explain("formatted")
+    header, *nodes = capsys.readouterr().out.split("\n\n")
+    sorts = [node for node in nodes if ") Sort" in node]
+    assert sorts and not any("votes#" in node for node in sorts)
+    assert any("PushedFilters" in node and "EqualTo(kind,ELECTRONIC)" in node for node in nodes)
+    # superseded fetches collapse in a partial aggregate, below the exchange
     lines = header.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
-    # a partial aggregate sits below (after, in the printed tree) the exchange
+    exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("Aggregate" in line for line in lines[exchange + 1 :])
+
+
+def test_latest_fetch_counts_copies_once_read_from_files_or_not(spark, data_dir):
+    from quorum import sources
+    from quorum.operators import silver
+
+    votings = sources.votings(spark, f"{data_dir}/sf0.001")
+    in_memory = spark.createDataFrame(votings.collect(), votings.schema)
+    rows = [{r.source_path: r for r in silver.latest_documents(df).collect()} for df in (votings, in_memory)]
+    assert rows[0] == rows[1] and len(rows[0]) == silver.latest_documents(votings).count() == votings.select("source_path").distinct().count()
