@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.groups import similar_groups
@@ -77,6 +77,13 @@ def character_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
     return found, np.ones(len(found), np.float32), np.concatenate(bounds)
 
 
+def _placed_words(words: Column) -> Column:
+    """Sorted (word, bits) as an array of bits where each word stands at its number, so that a line is looked up directly."""
+    before = F.slice(F.concat(F.array(F.lit(-1).cast("bigint")), F.transform(words, lambda w: w["word"])), 1, F.size(words))
+    filled = lambda w, last: F.concat(F.array_repeat(F.lit(0).cast("bigint"), (w["word"] - last - 1).cast("int")), F.array(w["bits"]))
+    return F.flatten(F.zip_with(words, before, filled))
+
+
 def deduplicate_lines(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -128,17 +135,19 @@ def deduplicate_lines(
     gone = (
         placed.join(heads, "class")
         .where((F.col("_key") != F.col("head._key")) | (F.col("line_no") != F.col("head.line_no")))
+        .groupBy("_key", F.expr("line_no div 64").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(line_no % 64 as int))")).alias("bits"))
         .groupBy("_key")
-        .agg(F.collect_set("line_no").alias("_gone"))
+        .agg(_placed_words(F.sort_array(F.collect_list(F.struct("word", "bits")))).alias("_gone"), F.sum(F.bit_count("bits")).cast("int").alias("_n_gone"))
     )
     split = F.split("text", "\n")
-    rest = F.filter(split, lambda line, at: ~F.array_contains("_gone", at))
+    rest = F.filter(split, lambda line, at: F.coalesce(F.getbit(F.get("_gone", F.floor(at / 64).cast("int")), at % 64), F.lit(0)) == 0)
     texts = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     full = F.size(F.filter(split, lambda line: trimmed(line) != ""))
     return (
         keyed.join(stored(gone), "_key", "left")
         .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(full))
-        .withColumn("n_removed", F.coalesce(F.array_size("_gone"), F.lit(0)))
+        .withColumn("n_removed", F.coalesce("_n_gone", F.lit(0)))
         .withColumn("text", texts)
-        .drop("_key", "_gone")
+        .drop("_key", "_gone", "_n_gone")
     )

@@ -162,13 +162,15 @@ def near_duplicates(
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows of `docs` that stay when one document of each class of near duplicates does, with all their columns."""
-    key = F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    name = "_key"
+    while name in docs.columns:
+        name += "_"
     classes = near_duplicates(docs, **settings)
-    keys = classes.groupBy(F.xxhash64("doc_id", "text_id").alias("key")).agg(
+    keys = classes.groupBy(F.xxhash64("doc_id", "text_id").alias(name)).agg(
         F.max("kept").alias("stays"), F.count(F.lit(1)).alias("n")
     )
     marked = stored(keys.where(~F.col("stays") | (F.col("n") > 1)))
-    gone, repeated = marked.where(~F.col("stays")).select("key"), marked.where("stays").select("key")
-    rest = without_ids(docs.withColumn("key", key), gone, "key")
-    once = without_ids(rest, repeated, "key").drop("key")
-    return once.unionByName(only_ids(rest, repeated, "key").dropDuplicates(["key"]).drop("key"))
+    gone, repeated = marked.where(~F.col("stays")).select(name), marked.where("stays").select(name)
+    rest = without_ids(docs.withColumn(name, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))), gone, name)
+    once = without_ids(rest, repeated, name)
+    return once.unionByName(only_ids(rest, repeated, name).dropDuplicates([name])).drop(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,27 +13,50 @@ from pyspark.sql import functions as F
 from quorum.llm.token_counts import token_encoder, tokenizer_files
 
 LENGTHS = (2048, 4096, 8192, 16384)
+#: The length at which attention costs as much as all other work on a sequence.
+ATTENTION = 32_768
 BLOCK_PARTS = 50_000
 BLOCK_TOKENS = 1 << 22
 
 
-def pack(sizes: np.ndarray, lengths: tuple[int, ...], overhead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sequence_cost(length: int, overhead: int, attention: int) -> float:
+    """Cost of a training sequence: its length, a fixed part, and attention, which grows with the square of the length."""
+    return overhead + length + length * length / attention
+
+
+def pack(sizes: np.ndarray, lengths: tuple[int, ...], overhead: int, attention: int = ATTENTION) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin and offset of each size, and the length of each bin.
 
     Sizes go from large to small into the open bin with the least room that holds them.  Where
-    none does, the permitted length opens whose cost for each unit it will hold is least; a bin
-    costs its length plus `overhead`, and can't hold more than what is left to place.  In the
+    none does, each permitted length is tried on the sizes still to place: the largest that fit fill it up, and the
+    length opens whose `sequence_cost` for each unit of such content is least.  So short bins take what fills them well, and
+    longer ones open for sizes that would leave them half empty.  In the
     end every bin shrinks to the least permitted length that holds its contents.
     """
     lengths = tuple(sorted(lengths))
+    cost = {c: sequence_cost(c, overhead, attention) for c in lengths}
+    order = np.argsort(-sizes, kind="stable")
+    falling = sizes[order].tolist()
+    below = [-size for size in falling]
+
+    def content(i: int, length: int) -> int:
+        """What a new bin would hold: size `i` and the largest later ones that fit."""
+        room, at = length - falling[i], i + 1
+        while room and at < len(falling):
+            at = bisect_left(below, -room, at)
+            if at == len(falling) or not falling[at]:
+                break
+            # equal sizes go in together
+            same = min(bisect_right(below, below[at], at) - at, room // falling[at])
+            room -= same * falling[at]
+            at += same
+        return max(length - room, 1)
+
     chosen, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     used: list[int] = []
-    capacity: list[int] = []
     open_bins: dict[int, list[int]] = {}
     rooms: list[int] = []
-    left = int(sizes.sum())
-    for i in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[i])
+    for i, (row, size) in enumerate(zip(order.tolist(), falling)):
         at = bisect_left(rooms, size)
         if at < len(rooms):
             room = rooms[at]
@@ -41,13 +64,11 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...], overhead: int) -> tuple[np
             if not open_bins[room]:
                 del open_bins[room], rooms[at]
         else:
-            room = min((c for c in lengths if c >= size), key=lambda c: ((c + overhead) / max(min(c, left), 1), c))
+            room = min((c for c in lengths if c >= size), key=lambda c: (cost[c] / content(i, c), c))
             bin_ = len(used)
             used.append(0)
-            capacity.append(room)
-        chosen[i], offset[i] = bin_, used[bin_]
+        chosen[row], offset[row] = bin_, used[bin_]
         used[bin_] += size
-        left -= size
         room -= size
         if room not in open_bins:
             open_bins[room] = []

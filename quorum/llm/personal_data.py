@@ -55,6 +55,7 @@ class Kind:
 
 
 SURE = 0.6
+PART = 1000
 
 #: Countries by how many characters follow the two check digits of their account numbers.
 IBAN_LENGTHS = {
@@ -105,33 +106,46 @@ KINDS = (
 )
 
 
-def _spans(text: Column, gaps: Column, kind: Kind) -> Column:
+def _matches(text: Column, gaps: Column, kind: Kind) -> Column:
+    """The matches of a kind, each with the `gap` of text before it; the gaps are those between all matches."""
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    return F.when(F.size(gaps) > 1, F.slice(found, 1, F.size(gaps) - 1)).otherwise(F.slice(found, 1, 0))
+
+
+def _spans(found: Column, kind: Kind) -> Column:
     """Valid matches of a kind as an array of (kind, start, end, score), in characters from 0.
 
-    The `gaps` between matches and the matches themselves give the positions.
+    The lengths of gaps and matches add up to positions, and the last 40 characters before a match are its
+    context.  Spans gather in parts of `PART` matches, so that long lists are not copied for each match.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    found = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    empty = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int>>))")
+    span = "struct<start: int, end: int, near: boolean>"
+    none = F.array().cast(f"array<{span}>")
 
     def add(state: Column, one: Column) -> Column:
         start = state["at"] + F.length(one["gap"])
         end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        kept = F.when(kind.valid(one["match"]), F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    spans = F.aggregate(F.filter(found, lambda one: one["match"].isNotNull()), empty, add, lambda state: state["spans"])
-    before = lambda s: F.substring(text, F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
-    score = lambda s: F.lit(kind.score) + F.when(F.lower(before(s)).rlike(kind.context), 0.3).otherwise(0.0)
+        before = lambda: F.right(F.concat(state["before"], one["gap"]), F.lit(40))
+        own = F.struct(start.alias("start"), end.alias("end"), F.lower(before()).rlike(kind.context).alias("near")).cast(span)
+        kept = F.when(kind.valid(one["match"]), F.array_append(state["spans"], own)).otherwise(state["spans"])
+        return F.struct(end.alias("at"), F.right(F.concat(before(), one["match"]), F.lit(40)).alias("before"), kept.alias("spans"))
+
+    def next_part(state: Column, part: Column) -> Column:
+        last = state["last"]
+        start = F.struct(last["at"].alias("at"), last["before"].alias("before"), none.alias("spans"))
+        own = F.aggregate(F.slice(found, part * PART + 1, F.lit(PART)), start, add)
+        return F.struct(own.alias("last"), F.array_append(state["parts"], last["spans"]).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans"))
+    start = F.struct(first.alias("last"), F.array().cast(f"array<array<{span}>>").alias("parts"))
+    parts = F.sequence(F.lit(0), F.floor(F.size(found) / PART).cast("int"))
+    spans = F.aggregate(parts, start, next_part, lambda state: F.flatten(F.array_append(state["parts"], state["last"]["spans"])))
+    score = lambda s: F.least(F.lit(kind.score) + F.when(s["near"], 0.3).otherwise(0.0), F.lit(1.0))
     scored = F.transform(
-        spans,
-        lambda s: F.struct(
-            F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.least(score(s), F.lit(1.0)).alias("score")
-        ),
+        spans, lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score(s).alias("score"))
     )
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
-    return F.when(F.size(gaps) > 1, F.filter(scored, lambda s: s["score"] >= SURE)).otherwise(none)
+    empty = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
+    return F.when(F.size(found) > 0, F.filter(scored, lambda s: s["score"] >= SURE)).otherwise(empty)
 
 
 def personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -142,8 +156,9 @@ def personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame
     """
     text = F.coalesce("text", F.lit(""))
     gaps = {f"_{kind.name}_gaps": F.when(F.instr(text, kind.hint) > 0, F.split(text, kind.pattern, -1)) for kind in kinds}
-    found = docs.withColumns(gaps).withColumn("spans", F.concat(*[_spans(text, F.col(f"_{kind.name}_gaps"), kind) for kind in kinds]))
-    return found.drop(*gaps)
+    matches = {f"_{kind.name}": _matches(text, F.col(f"_{kind.name}_gaps"), kind) for kind in kinds}
+    found = docs.withColumns(gaps).withColumns(matches).withColumn("spans", F.concat(*[_spans(F.col(f"_{kind.name}"), kind) for kind in kinds]))
+    return found.drop(*gaps, *matches)
 
 
 def redacted(text: Column, spans: Column) -> Column:

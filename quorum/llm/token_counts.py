@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, ranks: str | None
     are added, and nothing is cut.  `ranks` may name the same byte-level vocabulary as a rank
     file, which makes counting faster.  `cache` is a folder that all executors share: counts of
     texts seen before, with the same tokenizer, are read from it, only distinct new texts are
-    encoded, and their counts are appended.  All columns stay.
+    encoded, and their counts are appended.  All columns stay, but for earlier ones of these two names.
     """
     spark = docs.sparkSession
     definition, merges = tokenizer_files(tokenizer, ranks)
@@ -86,5 +86,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, ranks: str | None
     counted = texts.distinct().mapInArrow(encode, "digest string, n_tokens bigint")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     counts = known().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    keyed = docs.withColumns({"_digest": F.md5(text), "n_bytes": F.octet_length(text).cast("bigint")})
+    keyed = docs.drop("n_tokens").withColumns({"_digest": F.md5(text), "n_bytes": F.octet_length(text).cast("bigint")})
     return keyed.join(counts.withColumnRenamed("digest", "_digest"), "_digest").drop("_digest")

@@ -59,18 +59,21 @@ def write_archive(pages: DataFrame, folder: str, date: str, least_shared: int =
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of an archive: `header`, `payload` (revisits have that of their response), `payload_bytes` and `payload_digest`.
+    """Records of an archive, rebuilt from their headers and payloads.
 
+    `record` has the bytes of the whole record, its `header` first; revisits get the payload of their response.
+    `payload`, `payload_bytes` and `payload_digest` (SHA-1) are taken from these bytes.
     Every stored payload is checked against its address, so changed bytes raise an error.
     """
-    good = F.when(F.sha2("payload", 256) == F.col("address"), F.sha1("payload"))
-    payloads = spark.read.parquet(f"{folder}/payloads").select(
-        "address",
-        "payload",
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.coalesce(good, F.raise_error(F.lit("a stored payload does not match its digest"))).alias("payload_digest"),
+    good = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload"))
+    checked = F.coalesce(good, F.raise_error(F.lit("a stored payload does not match its digest")).cast("binary"))
+    payloads = spark.read.parquet(f"{folder}/payloads").select("address", checked.alias("stored"))
+    header = F.col("header").cast("binary")
+    records = spark.read.parquet(f"{folder}/headers").join(payloads, "address").select("header", F.concat(header, "stored").alias("record"))
+    payload = F.substring("record", F.octet_length("header") + 1, F.octet_length("record"))
+    return records.withColumn("payload", payload).withColumns(
+        {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
     )
-    return spark.read.parquet(f"{folder}/headers").join(payloads, "address").drop("address")
 
 
 def header_field(name: str) -> Column:
