@@ -149,8 +149,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, m
                 yield pa.RecordBatch.from_arrays(columns, ["toxic", "signs", "slots", "least", "greatest"])
 
     table = rows.mapInArrow(read, "toxic int, signs array<int>, slots array<int>, least bigint, greatest bigint").toArrow()
+    once = np.arange(len(table))
     for end in ("least", "greatest"):
-        table = table.take(pa.array(np.sort(np.unique(table[end].to_numpy(), return_index=True)[1])))
+        once = once[np.sort(np.unique(table[end].to_numpy()[once], return_index=True)[1])]
+    table = table.select(["toxic", "signs", "slots"]).take(pa.array(once))
     n, size = len(table), 1 << FEATURE_BITS
     if not n:
         return ToxicityModel(float(np.log(1 / 19)), np.zeros(size, np.float32))
@@ -183,7 +185,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, m
     prior = float(np.clip(toxic.mean(), 0.001, 0.5)) if both else 0.05
     known = toxic if both else np.bincount(row[voter < len(insults)], minlength=n) > 0
     accuracy = (np.bincount(voter, weights=known[row], minlength=many) + prior) / (np.bincount(voter, minlength=many) + 1)
-    return _classifier(owner, slot, label_model(row, voter, n, prior, accuracy), size)
+    model = _classifier(owner, slot, label_model(row, voter, n, prior, accuracy), size)
+    del lists, slot, owner
+    pa.default_memory_pool().release_unused()  # the examples' memory would stay with this process otherwise
+    return model
 
 
 def _classifier(owner: np.ndarray, slot: np.ndarray, belief: np.ndarray, size: int, steps: int = 400) -> ToxicityModel:
