@@ -1,4 +1,4 @@
-"""Connected groups in member graphs: cross-term identities and voting blocs.
+"""Groups in member graphs: cross-term identities (connected groups) and voting blocs (communities).
 
 Components are found by iterative minimum-label propagation over an edge frame.
 Each round is one join and one aggregation; the labels are checkpointed every
@@ -8,6 +8,8 @@ loop ends when no label changes.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,24 +81,51 @@ def cross_term_identity(mps: DataFrame) -> DataFrame:
     return resolved.join(sizes, "identity_id").select("term", "mp_id", "person_id", "identity_id", "group_size")
 
 
-def agreement_communities(pairs: DataFrame, min_pct: float = 80.0, min_share: float = 0.1) -> DataFrame:
-    """Voting blocs per term: connected groups of members whose pair agreement is at least
-    `min_pct` over at least a share `min_share` of the most votings that any pair of the term shares.
+def blocs_of(weights: np.ndarray) -> np.ndarray:
+    """The group of each member that gives the greatest sum of weights within groups, as far as single moves and mergers reach.
 
-    Returns every member of a pair table with its bloc (the least member number in
-    it) and the bloc's size; a member with no strong link is a bloc of its own.
+    Members move one by one to the group that they have the most weight with; then the two groups with the
+    most weight between them merge, as long as there is any, and members move again.
     """
-    most = pairs.groupBy("term").agg(F.max("n_both").alias("most"))
-    strong = pairs.join(most, "term").where((F.col("n_both") >= min_share * F.col("most")) & (F.col("agreement_pct") >= min_pct))
-    key = lambda term, mp: F.concat_ws(":", F.lpad(term.cast("string"), 6, "0"), F.lpad(mp.cast("string"), 10, "0"))
-    edges = strong.select(key(F.col("term"), F.col("mp_id_a")).alias("src"), key(F.col("term"), F.col("mp_id_b")).alias("dst"))
-    labels = connected_components(edges)
-    members = pairs.select("term", F.col("mp_id_a").alias("mp_id")).unionByName(pairs.select("term", F.col("mp_id_b").alias("mp_id"))).distinct()
-    keyed = members.withColumn("vertex", key(F.col("term"), F.col("mp_id")))
-    joined = keyed.join(labels, "vertex", "left").select(
-        "term", "mp_id", F.coalesce("label", "vertex").alias("_label")
-    )
-    bloc = F.split(F.col("_label"), ":")[1].cast("int")
-    with_bloc = joined.withColumn("bloc", bloc)
-    sizes = with_bloc.groupBy("term", "bloc").agg(F.count(F.lit(1)).alias("bloc_size"))
-    return with_bloc.join(sizes, ["term", "bloc"]).select("term", "mp_id", "bloc", "bloc_size")
+    n = len(weights)
+    group, changed = np.arange(n), True
+    while changed:
+        changed = False
+        to_group = weights @ np.eye(n)[group]
+        for i in range(n):
+            best = int(np.argmax(to_group[i]))
+            if to_group[i, best] > to_group[i, group[i]] + 1e-9:
+                to_group[:, group[i]] -= weights[:, i]
+                to_group[:, best] += weights[:, i]
+                group[i], changed = best, True
+        if changed:
+            continue
+        between = np.eye(n)[group].T @ to_group
+        np.fill_diagonal(between, 0)
+        a, b = np.unravel_index(np.argmax(between), between.shape)
+        if between[a, b] > 1e-9:
+            group[group == b], changed = a, True
+    return group
+
+
+def agreement_communities(pairs: DataFrame) -> DataFrame:
+    """Voting blocs per term: communities of members who agree with one another more than the term's members do on average.
+
+    `pairs` has the rows of `member_pair_agreement`.  A pair weighs the votings that both took part in times
+    how far its agreement lies above that average, so pairs below it pull apart.  Returns
+    every member of a pair with their bloc (the least member number in it) and its size.  One task has the pairs of
+    one term, at most one for each two members of a parliament.
+    """
+
+    def blocs(term: pd.DataFrame) -> pd.DataFrame:
+        members, place = np.unique(term[["mp_id_a", "mp_id_b"]].to_numpy(), return_inverse=True)
+        a, b = place.reshape(-1, 2).T
+        both, pct = term["n_both"].to_numpy(float), term["agreement_pct"].fillna(0).to_numpy()
+        weights = np.zeros((len(members), len(members)))
+        weights[a, b] = weights[b, a] = both * (pct - both @ pct / max(both.sum(), 1)) / 100
+        group = blocs_of(weights)
+        found = pd.DataFrame({"term": term["term"].iloc[0], "mp_id": members, "group": group})
+        own = found.groupby("group")["mp_id"]
+        return found.assign(bloc=own.transform("min"), bloc_size=own.transform("size"))[["term", "mp_id", "bloc", "bloc_size"]]
+
+    return pairs.groupBy("term").applyInPandas(blocs, "term int, mp_id int, bloc int, bloc_size bigint")

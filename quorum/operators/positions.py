@@ -33,9 +33,10 @@ def member_voting_matrix(ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
     ballots are read and shuffled once however often the pieces are used.
 
     A member's entry is +1 or -1 only when all their ballots in the voting are YES
-    (or all NO); a voting is a column when it has at least one YES and one NO ballot.
+    (or all NO); a voting is a column when it has at least one YES and one NO ballot, whoever
+    cast them: ballots without a member number count for this, but have no row.
     """
-    rows = ballots.where(F.col("term").isNotNull() & F.col("mp_id").isNotNull())
+    rows = ballots.where(F.col("term").isNotNull())
     v = F.col("vote_normalized")
     per_cell = (
         rows.groupBy("term", "sitting", "vote_id", "mp_id")
@@ -46,7 +47,7 @@ def member_voting_matrix(ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .checkpoint()
     )
-    members = per_cell.select("term", "mp_id").distinct()
+    members = per_cell.where("mp_id is not null").select("term", "mp_id").distinct()
     x = F.when(F.col("n_yes") == F.col("n"), 1.0).when(F.col("n_no") == F.col("n"), -1.0).otherwise(0.0)
     cells = per_cell.select("term", "sitting", "vote_id", "mp_id", x.alias("x"), "n_yes", "n_no")
     # a voting is contested when it has a YES and a NO ballot: a window over the voting,
@@ -54,7 +55,7 @@ def member_voting_matrix(ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
     voting = Window.partitionBy("term", "sitting", "vote_id")
     contested = (F.sum("n_yes").over(voting) > 0) & (F.sum("n_no").over(voting) > 0)
     entries = cells.select("term", "sitting", "vote_id", "mp_id", "x", contested.alias("_contested"))
-    return entries.where("_contested").drop("_contested"), members
+    return entries.where("_contested and mp_id is not null").drop("_contested"), members
 
 
 def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:

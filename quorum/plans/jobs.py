@@ -451,7 +451,7 @@ def cross_term_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agreement_communities(spark: SparkSession, root: str) -> DataFrame:
-    """Voting blocs: connected groups of members who agree on at least 80% of shared votes."""
+    """Voting blocs: communities of members who agree with one another more than their term does on average."""
 
     return graphs.agreement_communities(similarity.member_pair_agreement(_electronic(spark, root)))
 

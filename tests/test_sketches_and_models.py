@@ -3,9 +3,11 @@ monitor counting late files in their day."""
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quorum import schemas
+from quorum.operators import graphs
 from quorum.plans import jobs
 from quorum.streaming import landing
 
@@ -89,3 +91,14 @@ def test_sql_over_tables_agrees_with_the_summary_job(spark, data_dir):
     for key, (n, mean) in summary.items():
         assert via_sql[key][0] == n
         assert (mean is None and via_sql[key][1] is None) or abs(via_sql[key][1] - mean) < 1e-9
+
+
+def test_known_clubs_come_apart():
+    # made-up agreement: 90% within each of three clubs, 60% between the first two, 40% with the third
+    club = np.repeat([0, 1, 2], [12, 7, 20])
+    agree = np.where(club[:, None] == club, 0.9, np.where((club[:, None] < 2) & (club < 2), 0.6, 0.4))
+    order = np.random.default_rng(3).permutation(len(club))
+    weights = (agree - agree.mean())[np.ix_(order, order)]
+    np.fill_diagonal(weights, 0)
+    found = graphs.blocs_of(weights)
+    assert len({(a, b) for a, b in zip(found, club[order])}) == len(set(found)) == 3
