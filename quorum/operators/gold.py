@@ -17,7 +17,9 @@ from quorum.functions import (
     agrees_all,
     agrees_voted,
     count_where,
+    did_vote,
     mean_pct,
+    normalize_vote,
     party_line_simple,
     party_line_strict,
     percentage,
@@ -130,6 +132,46 @@ def party_lines(ballots: DataFrame, threshold: float = 70.0, carry=()) -> DataFr
     return with_lines(club_tallies(ballots, carry), threshold).select(*names[:3], *carry, *names[3:])
 
 
+def document_clubs(docs: DataFrame, *extra: str) -> DataFrame:
+    """One row per document and club (NULL a club of its own) with the club's `ballots` and tallies.
+
+    The ballots of a document lie in one array, so they are counted there, without a shuffle or sort.
+    """
+    of_club = lambda club: F.struct(
+        club.alias("club_at_vote"), F.filter("votes", lambda b: b["club"].eqNullSafe(club)).alias("ballots")
+    )
+    clubs = F.transform(F.array_distinct(F.transform("votes", lambda b: b["club"])), of_club)
+    rows = docs.select(*VK, "source_path", *extra, F.inline(clubs))
+    rows = rows.withColumn("_labels", F.transform("ballots", lambda b: normalize_vote(b["vote"])))
+    n = lambda label: (F.size("_labels") - F.size(F.array_remove("_labels", label))).cast("long")
+    counts = {f"{label.lower()}_count": n(label) for label in ("YES", "NO", "ABSTAIN", "ABSENT", "PRESENT", "OTHER")}
+    counts["voted_count"] = F.size(F.filter("_labels", did_vote)).cast("long")
+    counts["total_count"] = F.size("_labels").cast("long")
+    return rows.select("*", *[e.alias(c) for c, e in counts.items()]).drop("_labels")
+
+
+def electronic_ballots_with_lines(docs: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """The rows of `with_own_line` for whole documents, with all strict lines of the voting as `_voting_lines`."""
+    electronic = docs.where(F.col("kind") == F.lit(schemas.ELECTRONIC))
+    clubs = with_lines(document_clubs(electronic, "date", "title", "topic"), threshold)
+    line = F.struct(F.col("club_at_vote").alias("club"), F.col("_group_party_line_strict").alias("line"))
+    lines = F.collect_list(F.when(F.col("_group_party_line_strict").isNotNull(), line)).over(Window.partitionBy(*VK, "source_path"))
+    rows = _own_lines_only(clubs).withColumn("_voting_lines", lines)
+    rows = rows.select(*[c for c in rows.columns if c != "ballots"], F.explode("ballots").alias("_b"))
+    rows = rows.withColumn("vote_normalized", normalize_vote(F.col("_b.vote")))
+    return rows.select("*", F.col("_b.MP").try_cast("int").alias("mp_id"), did_vote(F.col("vote_normalized")).alias("did_vote")).drop("_b")
+
+
+def _own_lines_only(lined: DataFrame) -> DataFrame:
+    """Hide tallies and lines where the club is NULL, keeping its strict line as `_group_party_line_strict`."""
+    no_club = F.col("club_at_vote").isNull()
+    return lined.select(
+        *[c for c in lined.columns if c not in TALLY_COLUMNS + LINE_COLUMNS],
+        *[F.when(~no_club, F.col(c)).alias(c) for c in TALLY_COLUMNS + LINE_COLUMNS],
+        F.col("party_line_strict").alias("_group_party_line_strict"),
+    )
+
+
 def with_own_line(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
     """Give each ballot its own club's tallies and lines, computed over its (voting, club) group.
 
@@ -141,13 +183,7 @@ def with_own_line(ballots: DataFrame, threshold: float = 70.0) -> DataFrame:
     """
     w = Window.partitionBy(*document_keys(ballots), "club_at_vote")
     tallied = ballots.select("*", *[e.over(w).alias(n) for n, e in _tally_aggregates().items()])
-    lined = with_lines(tallied, threshold)
-    no_club = F.col("club_at_vote").isNull()
-    return lined.select(
-        *[c for c in lined.columns if c not in TALLY_COLUMNS + LINE_COLUMNS],
-        *[F.when(~no_club, F.col(c)).alias(c) for c in TALLY_COLUMNS + LINE_COLUMNS],
-        F.col("party_line_strict").alias("_group_party_line_strict"),
-    )
+    return _own_lines_only(with_lines(tallied, threshold))
 
 
 def member_attributes(mps: DataFrame) -> DataFrame:
@@ -175,7 +211,8 @@ def loyalty_facts(ballots: DataFrame, mps: DataFrame, threshold: float = 70.0) -
     gets none.  A member listed twice in the roster repeats the ballot; an unknown
     member keeps the ballot with NULL member columns.
     """
-    facts = with_own_line(ballots, threshold).join(member_attributes(mps), schemas.MK, "left")
+    lined = ballots if "_voting_lines" in ballots.columns else with_own_line(ballots, threshold)
+    facts = lined.join(member_attributes(mps), schemas.MK, "left")
     v = F.col("vote_normalized")
     simple, strict = F.col("party_line_simple"), F.col("party_line_strict")
     return facts.select(
@@ -194,6 +231,13 @@ def strict_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_voting_lines(ballots: DataFrame, threshold: float) -> DataFrame:
+    """Ballots with all strict lines of their voting as `_voting_lines`."""
+    line = F.struct(F.col("club_at_vote").alias("club"), F.col("_group_party_line_strict").alias("line"))
+    lines = F.collect_set(F.when(F.col("_group_party_line_strict").isNotNull(), line))
+    return with_own_line(ballots, threshold).withColumn("_voting_lines", lines.over(Window.partitionBy(*document_keys(ballots))))
+
+
 def mp_vs_all_parties(ballots: DataFrame, mps: DataFrame, threshold: float = 70.0) -> DataFrame:
     """Agreement of each person with every club's strict line, per term, in long form.
 
@@ -204,14 +248,8 @@ def mp_vs_all_parties(ballots: DataFrame, mps: DataFrame, threshold: float = 70.
     roster.  Summing them per person gives the same numbers as giving every ballot
     its person first, because the counts add.
     """
-    owned = with_own_line(ballots, threshold)
-    line = F.struct(F.col("club_at_vote").alias("club"), F.col("_group_party_line_strict").alias("line"))
-    voting_lines = F.collect_set(F.when(F.col("_group_party_line_strict").isNotNull(), line)).over(
-        Window.partitionBy(*document_keys(ballots))
-    )
-    pairs = owned.select(
-        "term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", voting_lines.alias("lines")
-    ).select("term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", F.explode("lines").alias("l"))
+    lined = ballots if "_voting_lines" in ballots.columns else _with_voting_lines(ballots, threshold)
+    pairs = lined.select("term", "mp_id", "club_at_vote", "vote_normalized", "did_vote", F.explode("_voting_lines").alias("l"))
     per_member = pairs.groupBy("term", "mp_id", "club_at_vote", F.col("l.club").alias("evaluated_club")).agg(
         count_where(F.col("did_vote") & (F.col("vote_normalized") == F.col("l.line"))).alias("n_agree"),
         count_where(F.col("did_vote")).alias("n_compared"),
@@ -261,16 +299,20 @@ def mp_career(facts: DataFrame) -> DataFrame:
 
 
 class Gold:
-    """Gold tables of one input, each derived in one pass over the electronic ballots."""
+    """Gold tables of one input, each derived in one pass over the electronic ballots.
+
+    `lined` may hold the ballots with their lines, if these were found from whole documents.
+    """
 
-    def __init__(self, ballots: DataFrame, mps: DataFrame):
+    def __init__(self, ballots: DataFrame, mps: DataFrame, lined: DataFrame | None = None):
         self.ballots = ballots
         self.mps = mps
+        self.lined = ballots if lined is None else lined
 
     @classmethod
     def from_votings(cls, votings: DataFrame, rosters: DataFrame) -> "Gold":
         docs = silver.latest_documents(votings)
-        return cls(electronic_ballots_from_docs(docs), silver.mps(rosters))
+        return cls(electronic_ballots_from_docs(docs), silver.mps(rosters), electronic_ballots_with_lines(docs))
 
     @property
     def party_lines(self) -> DataFrame:
@@ -278,11 +320,11 @@ class Gold:
 
     @property
     def loyalty_facts(self) -> DataFrame:
-        return loyalty_facts(self.ballots, self.mps)
+        return loyalty_facts(self.lined, self.mps)
 
     @property
     def mp_vs_all_parties(self) -> DataFrame:
-        return mp_vs_all_parties(self.ballots, self.mps)
+        return mp_vs_all_parties(self.lined, self.mps)
 
     @property
     def mp_career(self) -> DataFrame:

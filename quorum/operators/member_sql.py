@@ -1,7 +1,8 @@
 """DuckDB SQL stating the results of reports on single members and on corrected or dissenting votes."""
 
-from quorum.operators.gold_sql import _ELECTRONIC, MP_CAREER, MP_VS_ALL_PARTIES
+from quorum.operators.gold_sql import _ELECTRONIC, LOYALTY_FACTS, MP_CAREER, MP_VS_ALL_PARTIES
 from quorum.operators.report_sql import UNKNOWN_MEMBERS
+from quorum.operators.sql_support import BALLOTS_CTE, LATEST_DOCS_CTE
 
 _NORMALISED = "regexp_replace(regexp_replace(translate(lower({}), 'ąćęłńóśźż', 'acelnoszz'), '[^a-z ]', '', 'g'), ' +', ' ', 'g')"
 
@@ -97,3 +98,62 @@ SELECT term, sitting, vote_id, title, majority_vote, yes_count, yes_if_loyal, ye
 FROM sums JOIN needed USING (term, sitting, vote_id)
 WHERE majority_vote IS NOT NULL AND (yes_count >= majority_vote) <> (yes_if_loyal >= majority_vote)"""
 )
+
+MEMBER_GROUP_REPORT = f"""
+WITH facts AS ({LOYALTY_FACTS}),
+clubs AS (SELECT term, club_at_vote, avg(agrees_simple_voted::INT) AS share FROM facts GROUP BY ALL),
+attributes AS (
+  SELECT f.term AS served, mp_id, did_vote, agrees_simple_voted AS flag, share,
+         unnest([{{'name': 'voivodeship', 'value': voivodeship}}, {{'name': 'education_level', 'value': education_level}},
+                 {{'name': 'profession', 'value': profession}}]) AS a
+  FROM facts f JOIN clubs c ON f.term = c.term AND f.club_at_vote IS NOT DISTINCT FROM c.club_at_vote
+),
+named AS (SELECT *, a.name AS attribute, a.value AS value FROM attributes)
+SELECT attribute, value, served AS term, count(DISTINCT (served, mp_id)) FILTER (mp_id IS NOT NULL) AS n_members, count(*) AS n_ballots,
+       avg(did_vote::INT) * 100 AS voted_pct, avg(flag::INT) * 100 AS loyalty_pct, avg(share) FILTER (flag IS NOT NULL) * 100 AS expected_pct
+FROM named GROUP BY GROUPING SETS ((attribute, value, served), (attribute, value))"""
+
+ROLLCALL_MATRIX = f"""
+WITH {LATEST_DOCS_CTE}, {BALLOTS_CTE},
+held AS (SELECT DISTINCT term, sitting, vote_id FROM ballots WHERE kind = 'ELECTRONIC'),
+labels AS (
+  SELECT term, sitting, vote_id, mp_id, CASE WHEN count(DISTINCT vote_normalized) = 1 THEN any_value(vote_normalized) ELSE 'OTHER' END AS label
+  FROM ballots WHERE kind = 'ELECTRONIC' AND mp_id IS NOT NULL GROUP BY ALL
+),
+members AS (SELECT DISTINCT term, mp_id FROM labels)
+SELECT term, mp_id, list(label ORDER BY sitting, vote_id) AS votes
+FROM members JOIN held USING (term) LEFT JOIN labels USING (term, sitting, vote_id, mp_id) GROUP BY term, mp_id"""
+
+RESTORE_FLATTENED_VOTINGS = r"""
+WITH flat AS (
+  SELECT path, unnest(regexp_extract(path, 'term([0-9]+)_proceeding([0-9]+)_vote([0-9]+)\.json$', ['term', 'sitting', 'vote_id'])),
+         CASE WHEN json_valid(text) AND json_type(text) = 'ARRAY' THEN CAST(text AS JSON[]) END AS items
+  FROM landed_files WHERE regexp_matches(path, 'term[0-9]+_proceeding[0-9]+_vote[0-9]+\.json$')
+),
+files AS (
+  SELECT path, term::INT AS term, sitting::INT AS sitting, vote_id::INT AS vote_id, list_filter(items, lambda i: json_type(i) = 'OBJECT') AS items
+  FROM flat WHERE items IS NOT NULL
+),
+votes AS (SELECT path, unnest(items)->>'$.vote' AS vote FROM files),
+counts AS (
+  SELECT path, count(*) FILTER (vote = 'YES') AS yes, count(*) FILTER (vote = 'NO') AS no, count(*) FILTER (vote = 'ABSTAIN') AS abstain,
+         count(*) FILTER (vote = 'ABSENT') AS absent
+  FROM votes GROUP BY path
+),
+headers AS (
+  SELECT term, sitting, votingNumber AS vote_id, title, date, kind, true AS found FROM votings
+  QUALIFY row_number() OVER (PARTITION BY term, sitting, votingNumber ORDER BY fetched_at DESC, source_path) = 1
+),
+listed AS (
+  SELECT term, sitting, fetched_at, unnest(CASE WHEN json_valid(payload) THEN CAST(payload AS JSON[]) END) AS item
+  FROM listings WHERE endpoint = 'votings'
+),
+titles AS (
+  SELECT term, sitting, CAST(item->>'$.votingNumber' AS INT) AS vote_id, item->>'$.title' AS listed_title FROM listed
+  WHERE json_type(item, '$.title') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY term, sitting, vote_id ORDER BY fetched_at DESC, listed_title) = 1
+)
+SELECT path, term, sitting, vote_id, CASE WHEN found THEN 'votings' WHEN listed_title IS NOT NULL THEN 'listings' ELSE 'none' END AS header_source,
+       CASE WHEN found THEN title ELSE listed_title END AS title, date, kind, len(items) AS n_ballots, coalesce(yes, 0) AS yes, coalesce(no, 0) AS no,
+       coalesce(abstain, 0) AS abstain, coalesce(absent, 0) AS not_participating, coalesce(yes + no + abstain, 0) AS total_voted
+FROM files LEFT JOIN counts USING (path) LEFT JOIN headers USING (term, sitting, vote_id) LEFT JOIN titles USING (term, sitting, vote_id)"""

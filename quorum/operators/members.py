@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorum.functions import normalize_name, parsed
+from quorum.functions import count_where, normalize_name, parsed
 from quorum.functions.documents import PROCESSED, triage_status_of
 
 PERSON = ["person_id", "term"]
@@ -77,3 +77,36 @@ def member_reports(career: DataFrame, agreement: DataFrame) -> DataFrame:
     return rows.groupBy("person_id").agg(
         F.count_distinct("term").alias("n_terms"), F.sort_array(F.collect_list(F.struct(*fields))).alias("terms")
     )
+
+
+ATTRIBUTES = ["voivodeship", "education_level", "profession"]
+
+
+def member_group_report(facts: DataFrame) -> DataFrame:
+    """Turnout and loyalty by members' region, education and profession, per term and over all terms (`term` NULL).
+
+    `facts` has the rows of `loyalty_facts`.  `loyalty_pct` is how often members who voted kept to their club's simple line;
+    `expected_pct` is what it would be if each had been as loyal as their club was in that term, so the
+    difference is not owed to the clubs that a group's members belong to.  Both are NULL where nobody had a line to keep to.
+
+    The facts are counted once per member; everything after works on these counts.
+    """
+    flag = F.col("agrees_simple_voted")
+    counted = facts.groupBy("term", "mp_id", "club_at_vote", *ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("ballots"), count_where(F.col("did_vote")).alias("voted"), F.count(flag).alias("flags"), count_where(flag).alias("loyal")
+    )
+    club = Window.partitionBy("term", "club_at_vote")
+    club_share = F.try_divide(F.sum("loyal").over(club), F.sum("flags").over(club))
+    rows = counted.select(
+        "mp_id", F.col("term").alias("served"), "ballots", "voted", "flags", "loyal", (F.col("flags") * club_share).alias("expected"),
+        F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in ATTRIBUTES])).alias("a"),
+    ).select("*", F.explode(F.array_distinct(F.array("served", F.lit(None).cast("int")))).alias("term"))
+    share = lambda part, whole: (F.try_divide(F.sum(part), F.sum(whole)) * 100).alias(f"{part}_pct")
+    totals = rows.groupBy("a.attribute", "a.value", "term").agg(
+        F.count_distinct(F.when(F.col("mp_id").isNotNull(), F.struct("served", "mp_id"))).alias("n_members"),
+        F.sum("ballots").alias("n_ballots"),
+        share("voted", "ballots"),
+        share("loyal", "flags").alias("loyalty_pct"),
+        share("expected", "flags"),
+    )
+    return totals

@@ -18,12 +18,15 @@ from quorum.operators import (
     corrections,
     gold,
     graphs,
+    history,
     ingest,
+    matrices,
     members,
     positions,
     prediction,
     quality,
     reports,
+    restoring,
     silver,
     similarity,
     sketches,
@@ -302,6 +305,26 @@ def member_reports(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(reports_.schema).json(out)
 
 
+def member_group_report(spark: SparkSession, root: str) -> DataFrame:
+    """Turnout and loyalty by members' region, education and profession, against what their clubs explain."""
+    return members.member_group_report(_gold(spark, root).loyalty_facts)
+
+
+def party_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of all past party lines and return it as read back."""
+    out = output_root(spark, "history")
+    sources.write_table(history.party_line_history(sources.votings(spark, root)), out, "party_line_history")
+    return sources.read_table(spark, out, "party_line_history")
+
+
+def rollcall_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Write each term's members-by-votings matrix as CSV and return the matrices."""
+    docs = _docs(spark, root)
+    matrix = matrices.rollcall_matrix(docs).checkpoint()
+    matrices.write_matrix_csv(matrix, docs, output_root(spark, "matrix"))
+    return matrix
+
+
 def top_rebels(spark: SparkSession, root: str) -> DataFrame:
     """Per term, the ten members most often against their own club's strict line."""
     return summaries.top_rebels(gold.with_own_line(_electronic(spark, root)))
@@ -383,6 +406,13 @@ def parse_landed_rosters(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_landed_rosters(sources.landed_files(spark, root))
 
 
+def restore_flattened_votings(spark: SparkSession, root: str) -> DataFrame:
+    """Write a whole voting document for each landed file that lost its header; return what each now holds."""
+    restored = restoring.restored_votings(sources.landed_files(spark, root), sources.votings(spark, root), sources.listings(spark, root))
+    sources.land_raw_documents(restored.select("path", "text"), output_root(spark, "restored"))
+    return restored.drop("text")
+
+
 def merge_landed_votings(spark: SparkSession, root: str) -> DataFrame:
     """Write the votings table with landed documents merged in; return the winning version of each voting."""
     merged = ingest.merged_votings(sources.votings(spark, root), sources.landed_files(spark, root))

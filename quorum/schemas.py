@@ -134,6 +134,7 @@ PARTY_LINES = ddl(
     "voted_count bigint, total_count bigint, max_votes bigint, cohesion_voted double, cohesion_all double, "
     "n_max_categories int, party_line_simple string, party_line_strict string"
 )
+PARTY_LINE_HISTORY = T.StructType(PARTY_LINES.fields + ddl("known_from timestamp, known_to timestamp").fields)
 LOYALTY_FACTS = ddl(
     "term int, sitting int, vote_id int, date string, title string, topic string, person_id string, "
     "mp_id int, first_name string, last_name string, birth_date string, club_at_vote string, "
@@ -162,7 +163,7 @@ GOLD_TABLES = {
     "mp_vs_all_parties": MP_VS_ALL_PARTIES,
     "mp_career": MP_CAREER,
 }
-TABLE_SCHEMAS = {**SILVER_TABLES, **GOLD_TABLES}
+TABLE_SCHEMAS = {**SILVER_TABLES, **GOLD_TABLES, "party_line_history": PARTY_LINE_HISTORY}
 
 # Result of the whole-table jobs: rows written per table and term.
 WRITE_REPORT = ddl("table_name string, term int, n_rows bigint")
