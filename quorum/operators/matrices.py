@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.operators import gold
-from quorum.schemas import MK, OTHER, VK
+from quorum.schemas import KEPT_LABELS, MK, OTHER, VK
 
 
 def voting_places(docs: DataFrame) -> DataFrame:
@@ -22,7 +22,10 @@ def rollcall_matrix(docs: DataFrame) -> DataFrame:
     A label is NULL where the member has no ballot and `OTHER` where the member has several that
     differ.  All `votes` of a term are equally long.  Ballots without a member number give no row.
     """
-    label = F.when(F.min("vote_normalized") == F.max("vote_normalized"), F.min("vote_normalized")).otherwise(OTHER)
+    # labels are compared by number, which Spark aggregates by hash; texts would be sorted
+    labels = F.array(*[F.lit(x) for x in (*KEPT_LABELS, OTHER)])
+    code = F.array_position(labels, F.col("vote_normalized"))
+    label = F.when(F.min(code) == F.max(code), F.element_at(labels, F.min(code).cast("int"))).otherwise(OTHER)
     ballots = gold.electronic_ballots_from_docs(docs).where("mp_id is not null").groupBy(*VK, "mp_id").agg(label.alias("label"))
     members = ballots.join(voting_places(docs), VK).groupBy(*MK).agg(
         F.sort_array(F.collect_list(F.struct("place", "label"))).alias("cells"), F.max("n_places").alias("n_places")
