@@ -51,7 +51,7 @@ def _write_batch(out_root: str, with_lines: bool):
             if with_lines:
                 tagged = silver.votes(docs.where(F.col("kind") == schemas.ELECTRONIC), "source_path", "fetched_at", "batch")
                 lines = gold.party_lines(tagged, carry=("source_path", "fetched_at", "batch"))
-                lines.write.partitionBy("term").parquet(f"{attempt}/lines")
+                lines.write.parquet(f"{attempt}/lines")
             # the attempt's own marker, written last: readers only take finished attempts
             mark_finished(attempt)
         finally:
@@ -77,21 +77,9 @@ def _sources(out_root: str) -> list[str]:
 
 
 def _read_part(spark: SparkSession, out_root: str, part: str, schema) -> DataFrame:
-    """One part (versions, ballots or lines) of the snapshot and of every later batch.
-
-    Lines are partitioned by term inside each folder, so each is read with its
-    own base path and the folders are unioned.
-    """
+    """One part (versions, ballots or lines) of the snapshot and of every later batch, as a single scan."""
     paths = [f"{folder}/{part}" for folder in _sources(out_root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    if "term" not in schema.fieldNames() or part != "lines":
-        return spark.read.schema(schema).parquet(*paths)
-    frames = [spark.read.schema(schema).option("basePath", path).parquet(path) for path in paths]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def current_versions(spark: SparkSession, out_root: str) -> DataFrame:
@@ -148,6 +136,6 @@ def compact_votings_stream(spark: SparkSession, out_root: str, with_lines: bool
         lines = _read_part(spark, out_root, "lines", T.StructType(fields)).join(
             versions, ["source_path", "fetched_at", "batch"], "left_semi"
         )
-        lines.write.partitionBy("term").parquet(f"{snapshot}/lines")
+        lines.write.parquet(f"{snapshot}/lines")
     mark_finished(snapshot)
     return snapshot

@@ -1,6 +1,8 @@
 """Streaming upserts against the batch jobs, with re-fetched files arriving before older ones."""
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -38,7 +40,11 @@ def test_upsert_across_batches_and_restart(spark, scratch):
     want_lines = sorted(map(tuple, gold.party_lines(gold.electronic_ballots_from_docs(docs)).collect()), key=str)
     got_lines = sorted(map(tuple, sv.current_party_lines(spark, out).collect()), key=str)
     assert got_lines == want_lines
-
+    # the plan scans lines once and versions once, however many batches there are
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        sv.current_party_lines(spark, out).explain()
+    assert plan.getvalue().count("FileScan parquet") == 2
 
 
 def test_compaction_keeps_the_current_state(spark, scratch):
