@@ -5,10 +5,11 @@ centred and its first left singular vector is the top eigenvector of the member
 Gram matrix G = Xc Xc^T.  G is a sum over votings, so it is built in voting
 chunks exactly like the pair counts (`similarity.with_chunks`):
 
-    G[i,k] = (X X^T)[i,k] - r_i - r_k + s,   r_i = sum_j mu_j X_ij,   s = sum_j mu_j^2
+    G[i,k] = (X X^T)[i,k] - (r_i + r_k) / m + s / m^2,   r_i = sum_j c_j X_ij,   s = sum_j c_j^2
 
-where mu_j is the column mean over the term's members.  Only the final m x m
-matrix of a term (m = members of the term, bounded by the roster, not by the
+where c_j is the sum of column j and m the number of the term's members.  Ballots are
+shuffled once, to their chunk.  Only the final m x m
+matrix of a term (bounded by the roster, not by the
 number of votings) meets in one group, where numpy takes its eigenvectors.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.operators.similarity import with_chunks
@@ -26,77 +27,60 @@ SCORE_SCHEMA = "term int, mp_id int, score double"
 CLUSTER_SCHEMA = "term int, mp_id int, cluster int, x double, y double"
 
 
-def member_voting_matrix(ballots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Entries of X per (term, voting, member) for contested votings, and the term's members.
-
-    Both come from one checkpoint of the per-(voting, member) cells, so the
-    ballots are read and shuffled once however often the pieces are used.
+def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Contribution of one chunk of votings to X X^T, as (i, k, value) with i <= k, plus r_i and s.
 
     A member's entry is +1 or -1 only when all their ballots in the voting are YES
     (or all NO); a voting is a column when it has at least one YES and one NO ballot, whoever
     cast them: ballots without a member number count for this, but have no row.
     """
-    rows = ballots.where(F.col("term").isNotNull())
-    v = F.col("vote_normalized")
-    per_cell = (
-        rows.groupBy("term", "sitting", "vote_id", "mp_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(v == "YES", 1)).alias("n_yes"),
-            F.count(F.when(v == "NO", 1)).alias("n_no"),
-        )
-        .checkpoint()
-    )
-    members = per_cell.where("mp_id is not null").select("term", "mp_id").distinct()
-    x = F.when(F.col("n_yes") == F.col("n"), 1.0).when(F.col("n_no") == F.col("n"), -1.0).otherwise(0.0)
-    cells = per_cell.select("term", "sitting", "vote_id", "mp_id", x.alias("x"), "n_yes", "n_no")
-    # a voting is contested when it has a YES and a NO ballot: a window over the voting,
-    # inside the voting-key partitioning the ballots already have
-    voting = Window.partitionBy("term", "sitting", "vote_id")
-    contested = (F.sum("n_yes").over(voting) > 0) & (F.sum("n_no").over(voting) > 0)
-    entries = cells.select("term", "sitting", "vote_id", "mp_id", "x", contested.alias("_contested"))
-    return entries.where("_contested and mp_id is not null").drop("_contested"), members
-
-
-def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Contribution of one chunk of votings to G, as (i, k, value) with i <= k, plus r_i and s."""
-    term = pdf["term"].iloc[0]
-    m_term = float(pdf["_m"].iloc[0])
-    members, row = np.unique(pdf["mp_id"].to_numpy(), return_inverse=True)
     keys = pdf["sitting"].astype("int64").to_numpy() * (1 << 32) + pdf["vote_id"].astype("int64").to_numpy()
     _, col = np.unique(keys, return_inverse=True)
-    x = np.zeros((len(members), int(col.max()) + 1))
-    x[row, col] = pdf["x"].to_numpy()
-    mu = x.sum(axis=0) / m_term
-    xx = x @ x.T
-    r = x @ mu
-    s = float(mu @ mu)
+    vote, named = pdf["v"].to_numpy(), pdf["named"].to_numpy()
+    contested = (np.bincount(col, vote == 1) > 0) & (np.bincount(col, vote == -1) > 0)
+    members, row = np.unique(pdf["mp_id"].to_numpy()[named], return_inverse=True)
+    shape = (len(members), len(contested))
+    cell = row * shape[1] + col[named]
+    n = np.bincount(cell, minlength=shape[0] * shape[1])
+    total = np.bincount(cell, vote[named], minlength=len(n))
+    x = ((n > 0) & (total == n)).astype(float) - ((n > 0) & (total == -n))
+    x = x.reshape(shape)[:, contested]
+    c = x.sum(axis=0)
     a, b = np.triu_indices(len(members))
     out = [
-        pd.DataFrame({"i": members[a], "k": members[b], "g": xx[a, b]}),
-        pd.DataFrame({"i": members, "k": np.full(len(members), -1), "g": r}),
-        pd.DataFrame({"i": [-1], "k": [-1], "g": [s]}),
+        pd.DataFrame({"i": members[a], "k": members[b], "g": (x @ x.T)[a, b]}),
+        pd.DataFrame({"i": members, "k": np.full(len(members), -1), "g": x @ c}),
+        pd.DataFrame({"i": [-1], "k": [-1], "g": [float(c @ c)]}),
     ]
     res = pd.concat(out, ignore_index=True)
-    res.insert(0, "term", term)
+    res.insert(0, "term", pdf["term"].iloc[0])
     return res.astype({"term": "int32", "i": "int32", "k": "int32", "g": "float64"})
 
 
 def gram_entries(ballots: DataFrame, chunk_votings: int = 1024) -> tuple[DataFrame, DataFrame]:
-    """Summed pieces of each term's centred Gram matrix, and the term's members.
+    """Summed pieces of each term's Gram matrix, and the term's members.
 
-    Rows with k = -1 hold r_i, the row i = k = -1 holds s; other rows are (X X^T)[i,k].
+    Rows with k = -1 hold r_i, the row i = k = -1 holds s; other rows are (X X^T)[i,k], with one row i = k for
+    every member, also of those who took part in uncontested votings only.  All values are whole numbers, so their sums are exact.
     """
-    cells, members = member_voting_matrix(ballots)
-    m = members.groupBy("term").agg(F.count(F.lit(1)).alias("_m"))
-    chunked = with_chunks(cells, chunk_votings).join(m, "term")
+    v = F.col("vote_normalized")
+    coded = ballots.where(F.col("term").isNotNull()).select(
+        "term",
+        "sitting",
+        "vote_id",
+        F.coalesce("mp_id", F.lit(0)).alias("mp_id"),
+        F.col("mp_id").isNotNull().alias("named"),
+        F.when(v == "YES", 1).when(v == "NO", -1).otherwise(0).cast("tinyint").alias("v"),
+    )
     pieces = (
-        chunked.groupBy("term", "chunk")
+        with_chunks(coded, chunk_votings)
+        .groupBy("term", "chunk")
         .applyInPandas(_gram_chunk, GRAM_SCHEMA)
         .groupBy("term", "i", "k")
         .agg(F.sum("g").alias("g"))
+        .checkpoint()
     )
-    return pieces, members
+    return pieces, pieces.where("i = k and i <> -1").select("term", F.col("i").alias("mp_id"))
 
 
 def _top_axes(pdf: pd.DataFrame, n_axes: int):
@@ -117,7 +101,7 @@ def _top_axes(pdf: pd.DataFrame, n_axes: int):
     a, b = np.searchsorted(members, i[pair]), np.searchsorted(members, k[pair])
     g[a, b] = val[pair]
     g[b, a] = val[pair]
-    g = g - r[:, None] - r[None, :] + s
+    g = g - (r[:, None] + r[None, :]) / m + s / m**2
     _, vecs = np.linalg.eigh(g)
     axes = vecs[:, ::-1][:, :n_axes] * np.sqrt(m)
     in_top = mem.set_index("mp_id").loc[members, "in_top_club"].to_numpy().astype(bool)

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quorum.operators import positions
 from quorum.plans import jobs
 
 
@@ -131,3 +132,14 @@ def test_quantiles_within_rank_bounds(spark, root):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = np.nonzero(vals == v)[0] + 1
             assert np.min(np.abs(ranks - np.ceil(q * n))) <= 0.01 * n + 1
+
+
+def test_gram_pieces_of_a_small_term(spark):
+    # member 3 has no say in a contested voting but is a member; the ballot without a number makes voting 2 contested
+    rows = [(1, 1, 1, 1, "YES"), (1, 1, 1, 2, "NO"), (1, 1, 2, 1, "YES"), (1, 1, 2, None, "NO"), (1, 1, 3, 3, "YES"), (1, 1, 1, 3, "ABSENT")]
+    ballots = spark.createDataFrame(rows, "term int, sitting int, vote_id int, mp_id int, vote_normalized string")
+    pieces, members = positions.gram_entries(ballots)
+    assert {(r.i, r.k): r.g for r in pieces.collect()} == {
+        (1, 1): 2, (1, 2): -1, (1, 3): 0, (2, 2): 1, (2, 3): 0, (3, 3): 0, (1, -1): 1, (2, -1): 0, (3, -1): 0, (-1, -1): 1
+    }
+    assert {r.mp_id for r in members.collect()} == {1, 2, 3}
