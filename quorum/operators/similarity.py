@@ -24,7 +24,7 @@ SIZE_SCHEMA = "term int, mp_id int, n_set bigint"
 def with_chunks(ballots: DataFrame, chunk_votings: int = 1024) -> DataFrame:
     """Tag ballots with a chunk of their term's votings, at most about `chunk_votings` per chunk.
 
-    The per-term voting counts are one row per term, joined back on `term`.
+    The per-term voting counts are one row per term, sent to every executor; the ballots stay where they are.
     """
     per_term = (
         ballots.select("term", "sitting", "vote_id")
@@ -34,7 +34,7 @@ def with_chunks(ballots: DataFrame, chunk_votings: int = 1024) -> DataFrame:
         .select("term", F.greatest(F.lit(1), F.ceil(F.col("_n_votings") / F.lit(chunk_votings))).alias("_n_chunks"))
     )
     chunk = F.pmod(F.xxhash64("sitting", "vote_id"), F.col("_n_chunks")).cast("int")
-    return ballots.join(per_term, "term").withColumn("chunk", chunk).drop("_n_chunks")
+    return ballots.join(F.broadcast(per_term), "term").withColumn("chunk", chunk).drop("_n_chunks")
 
 
 def _matrices(pdf: pd.DataFrame, binary: bool):

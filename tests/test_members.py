@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quorum.operators import positions
+from quorum.operators import positions, similarity
 from quorum.plans import jobs
 
 
@@ -143,3 +143,16 @@ def test_gram_pieces_of_a_small_term(spark):
         (1, 1): 2, (1, 2): -1, (1, 3): 0, (2, 2): 1, (2, 3): 0, (3, 3): 0, (1, -1): 1, (2, -1): 0, (3, -1): 0, (-1, -1): 1
     }
     assert {r.mp_id for r in members.collect()} == {1, 2, 3}
+
+
+def test_ballots_stay_where_they_are_when_chunked(spark, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        ballots = spark.range(100).selectExpr("1 AS term", "1 AS sitting", "CAST(id AS int) AS vote_id")
+        similarity.with_chunks(ballots).explain()
+    finally:
+        spark.conf.set(key, before)
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
