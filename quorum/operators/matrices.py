@@ -26,7 +26,9 @@ def rollcall_matrix(docs: DataFrame) -> DataFrame:
     labels = F.array(*[F.lit(x) for x in (*KEPT_LABELS, OTHER)])
     code = F.array_position(labels, F.col("vote_normalized"))
     label = F.when(F.min(code) == F.max(code), F.element_at(labels, F.min(code).cast("int"))).otherwise(OTHER)
-    ballots = gold.electronic_ballots_from_docs(docs).where("mp_id is not null").groupBy(*VK, "mp_id").agg(label.alias("label"))
+    coded = gold.electronic_ballots_from_docs(docs).where("mp_id is not null").select(*VK, "mp_id", "vote_normalized")
+    # spread by voting, which serves the cells and their places
+    ballots = coded.repartition(*VK).groupBy(*VK, "mp_id").agg(label.alias("label"))
     members = ballots.join(voting_places(docs), VK).groupBy(*MK).agg(
         F.sort_array(F.collect_list(F.struct("place", "label"))).alias("cells"), F.max("n_places").alias("n_places")
     )

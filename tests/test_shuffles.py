@@ -3,7 +3,7 @@
 import pytest
 
 from quorum import sources
-from quorum.operators import silver
+from quorum.operators import matrices, silver
 
 
 @pytest.fixture()
@@ -29,3 +29,9 @@ def votings(spark, data_dir):
 
 def test_current_documents_are_not_shuffled(plan, votings):
     assert not any(") Exchange" in node and "votes#" in node for node in plan(silver.latest_documents(votings)))
+
+
+def test_roll_calls_are_spread_once_by_voting(plan, votings):
+    nodes = plan(matrices.rollcall_matrix(silver.latest_documents(votings)))
+    spread = [node for node in nodes if ") Exchange" in node and "hashpartitioning" in node and "mp_id#" in node]
+    assert not any("vote_id#" in (key := node.split("hashpartitioning(")[1]) and "mp_id#" in key for node in spread)
