@@ -1,9 +1,10 @@
 """Whole documents and wide rows stay where they are read: plans shuffle only what a step needs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quorum import sources
-from quorum.operators import matrices, silver
+from quorum.operators import gold, matrices, silver
 
 
 @pytest.fixture()
@@ -35,3 +36,13 @@ def test_roll_calls_are_spread_once_by_voting(plan, votings):
     nodes = plan(matrices.rollcall_matrix(silver.latest_documents(votings)))
     spread = [node for node in nodes if ") Exchange" in node and "hashpartitioning" in node and "mp_id#" in node]
     assert not any("vote_id#" in (key := node.split("hashpartitioning(")[1]) and "mp_id#" in key for node in spread)
+
+
+def test_party_lines_from_tallies_equal_those_from_ballots(votings):
+    docs = silver.latest_documents(votings)
+    meta = silver.voting_meta(docs)
+    # one voting has two headers, so its ballots count twice
+    twice = meta.where("kind = 'ELECTRONIC'").orderBy("term", "sitting", "vote_id").limit(1).withColumn("title", F.lit("made up for the test"))
+    votes, meta = silver.votes(docs), meta.unionByName(twice)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(gold.party_lines_of_tables(votes, meta)) == rows(gold.party_lines(gold.electronic_ballots(votes, meta)))
