@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quorum import sources
-from quorum.operators import gold, matrices, silver
+from quorum.operators import gold, ingest, matrices, silver
 
 
 @pytest.fixture()
@@ -32,6 +32,11 @@ def test_current_documents_are_not_shuffled(plan, votings):
     assert not any(") Exchange" in node and "votes#" in node for node in plan(silver.latest_documents(votings)))
 
 
+def test_documents_are_merged_without_aggregating_ballots(spark, data_dir, plan, votings):
+    merged = ingest.merged_votings(votings, sources.landed_files(spark, f"{data_dir}/sf0.001"))
+    assert not any("Aggregate" in node and "votes#" in node for node in plan(merged)[1:])
+
+
 def test_roll_calls_are_spread_once_by_voting(plan, votings):
     nodes = plan(matrices.rollcall_matrix(silver.latest_documents(votings)))
     spread = [node for node in nodes if ") Exchange" in node and "hashpartitioning" in node and "mp_id#" in node]
