@@ -25,13 +25,18 @@ def context(ballots: DataFrame) -> DataFrame:
     the club in the voting (YES on ties or when there are none), the member's
     previous and next ballot labels within the same block of votings of a sitting
     (NONE at the ends), and the tenth of the member's other ballots of the term
-    that were ABSENT."""
+    that were ABSENT.
+
+    Ballots that carry the tallies of their club (`gold.document_clubs`) need no window over the voting."""
     from quorum.operators.gold import document_keys
 
     club = Window.partitionBy(*document_keys(ballots), "club_at_vote")
     v = F.col("vote_normalized")
-    others = {x: F.count(F.when(v == x, 1)).over(club) - F.when(v == x, 1).otherwise(0) for x in LABELS}
-    with_counts = ballots.select("*", *[c.alias(f"_n_{x}") for x, c in others.items()])
+    tallied = "yes_count" in ballots.columns
+    of_club = {x: F.col(f"{x.lower()}_count") if tallied else F.count(F.when(v == x, 1)).over(club) for x in LABELS}
+    others = {x: n - F.when(v == x, 1).otherwise(0) for x, n in of_club.items()}
+    kept = [*VK, "mp_id", "vote_normalized"]
+    with_counts = ballots.select(*kept, *[c.alias(f"_n_{x}") for x, c in others.items()])
     counts = [F.col(f"_n_{x}") for x in LABELS]
     top = F.greatest(*counts)
     n_top = sum((c == top).cast("int") for c in counts)
@@ -51,7 +56,7 @@ def context(ballots: DataFrame) -> DataFrame:
     other_total = F.col("_m_total") - F.lit(1)
     absent_share = F.coalesce(F.try_divide(other_absent.cast("double"), other_total.cast("double")), F.lit(0.0))
     return with_counts.select(
-        *[c for c in ballots.columns if c != "source_path"],
+        *kept,
         plurality.alias("plurality"),
         F.coalesce(F.lag(v).over(ordered), F.lit("NONE")).alias("prev"),
         F.coalesce(F.lead(v).over(ordered), F.lit("NONE")).alias("next"),
