@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorum.operators.silver import if_few
+
 
 def _options(ballot: Column) -> Column:
     """List votes in an order that doesn't depend on how the map was written."""
@@ -19,10 +21,10 @@ def ballot_corrections(votings: DataFrame) -> DataFrame:
     one member the last counts.  `change` is `added`, `removed` or `changed` (in vote, club or list votes, as
     written; NULLs are equal).
 
-    Paths fetched once, nearly all, are dropped by a count of fetch times before any ballots are read for comparison.
+    Paths fetched once, nearly all, are dropped where they are read; only documents fetched again are shuffled.
     """
     again = votings.groupBy("source_path").agg(F.min("fetched_at").alias("a"), F.max("fetched_at").alias("b")).where("a < b")
-    refetched = votings.select("source_path", "fetched_at", "votes").join(again.select("source_path"), "source_path", "left_semi")
+    refetched = votings.select("source_path", "fetched_at", "votes").join(if_few(again.select("source_path")), "source_path", "left_semi")
     versions = refetched.groupBy("source_path", "fetched_at").agg(F.first("votes").alias("votes"))
     by_time = Window.partitionBy("source_path").orderBy("fetched_at")
     pairs = versions.select("*", F.lag("votes").over(by_time).alias("earlier"), F.row_number().over(by_time).alias("n")).where("n > 1")
