@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quorum import schemas
 from quorum.functions import count_where, normalize_vote, term_from_path
+from quorum.operators.silver import if_few
 
 
 def ballots_where(votes: Column, labels) -> Column:
@@ -107,7 +108,7 @@ def duplicate_voting_documents(votings: DataFrame) -> DataFrame:
     instead of the arrays.
     """
     repeated = votings.groupBy("source_path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("source_path")
-    rows = votings.join(repeated, "source_path", "left_semi")
+    rows = votings.join(if_few(repeated), "source_path", "left_semi")
     fingerprint = F.sha2(F.coalesce(F.to_json("votes"), F.lit("null")), 256)
     return rows.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("n_rows"),

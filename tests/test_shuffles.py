@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quorum import sources
-from quorum.operators import gold, ingest, matrices, silver
+from quorum.operators import corrections, gold, ingest, matrices, quality, silver
+from quorum.plans import jobs
 
 
 @pytest.fixture()
@@ -32,6 +33,11 @@ def test_current_documents_are_not_shuffled(plan, votings):
     assert not any(") Exchange" in node and "votes#" in node for node in plan(silver.latest_documents(votings)))
 
 
+def test_fetches_are_compared_without_shuffling_all_documents(plan, votings):
+    for report in (quality.duplicate_voting_documents, corrections.ballot_corrections):
+        assert any(") BroadcastHashJoin" in node and "LeftSemi" in node for node in plan(report(votings)))
+
+
 def test_documents_are_merged_without_aggregating_ballots(spark, data_dir, plan, votings):
     merged = ingest.merged_votings(votings, sources.landed_files(spark, f"{data_dir}/sf0.001"))
     assert not any("Aggregate" in node and "votes#" in node for node in plan(merged)[1:])
@@ -43,6 +49,11 @@ def test_roll_calls_are_spread_once_by_voting(plan, votings):
     assert not any("vote_id#" in (key := node.split("hashpartitioning(")[1]) and "mp_id#" in key for node in spread)
 
 
+def test_predictions_count_clubs_inside_documents(spark, data_dir, plan):
+    nodes = plan(jobs.ballot_prediction(spark, f"{data_dir}/sf0.001"))
+    assert not any(") Window" in node and "club_at_vote#" in node for node in nodes)
+
+
 def test_party_lines_from_tallies_equal_those_from_ballots(votings):
     docs = silver.latest_documents(votings)
     meta = silver.voting_meta(docs)
