@@ -62,3 +62,25 @@ def test_party_lines_from_tallies_equal_those_from_ballots(votings):
     votes, meta = silver.votes(docs), meta.unionByName(twice)
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert rows(gold.party_lines_of_tables(votes, meta)) == rows(gold.party_lines(gold.electronic_ballots(votes, meta)))
+
+
+def test_ballots_meet_stored_lines_as_packed_votings(plan, votings):
+    docs = silver.latest_documents(votings)
+    meta = silver.voting_meta(docs)
+    # one voting has two headers, so its ballots count twice
+    twice = meta.where("kind = 'ELECTRONIC'").orderBy("term", "sitting", "vote_id").limit(1).withColumn("title", F.lit("made up for the test"))
+    votes, meta = silver.votes(docs), meta.unionByName(twice)
+    found = gold.electronic_ballots_of_tables(votes, meta, gold.party_lines_of_tables(votes, meta))
+    assert not any(") Window" in node or ") Exchange" in node and "mp_id#" in node for node in plan(found))
+    columns = [c for c in found.columns if c != "_voting_lines"]
+    rows = lambda df: sorted(map(tuple, df.select(*columns, F.size("_voting_lines")).collect()), key=str)
+    assert rows(found) == rows(gold._with_voting_lines(gold.electronic_ballots(votes, meta), 70.0))
+
+
+def test_tables_with_more_terms_than_open_files_are_written_whole(spark, scratch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = spark.range(400).selectExpr("cast(id % 100 as int) term", "1 sitting", "cast(id as int) vote_id", "1 mp_id", "'A' club_at_vote", "'YES' vote_raw", "'YES' vote_normalized", "true did_vote")
+    sources.write_table(rows, scratch, "votes", spread=True)
+    assert sorted(map(tuple, sources.read_table(spark, scratch, "votes").collect())) == sorted(map(tuple, rows.collect()))
+    assert spark.conf.get(key) == before
