@@ -3,7 +3,7 @@
 Per term, the member-by-voting matrix X (+1 YES, -1 NO, 0 otherwise) is column
 centred and its first left singular vector is the top eigenvector of the member
 Gram matrix G = Xc Xc^T.  G is a sum over votings, so it is built in voting
-chunks exactly like the pair counts (`similarity.with_chunks`):
+chunks exactly like the pair counts (`similarity.by_chunk`):
 
     G[i,k] = (X X^T)[i,k] - (r_i + r_k) / m + s / m^2,   r_i = sum_j c_j X_ij,   s = sum_j c_j^2
 
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.operators.similarity import with_chunks
+from quorum.operators.similarity import by_chunk
 
 GRAM_SCHEMA = "term int, i int, k int, g double"
 SCORE_SCHEMA = "term int, mp_id int, score double"
@@ -73,9 +73,7 @@ def gram_entries(ballots: DataFrame, chunk_votings: int = 1024) -> tuple[DataFra
         F.when(v == "YES", 1).when(v == "NO", -1).otherwise(0).cast("tinyint").alias("v"),
     )
     pieces = (
-        with_chunks(coded, chunk_votings)
-        .groupBy("term", "chunk")
-        .applyInPandas(_gram_chunk, GRAM_SCHEMA)
+        by_chunk(coded, chunk_votings, _gram_chunk, GRAM_SCHEMA)
         .groupBy("term", "i", "k")
         .agg(F.sum("g").alias("g"))
         .checkpoint()

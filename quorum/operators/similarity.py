@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorum.operators.packing import packed_runs, unpacked_frame
+
 LABELS = ("YES", "NO", "ABSTAIN")
 PAIR_SCHEMA = "term int, mp_id_a int, mp_id_b int, n_both bigint, n_same bigint"
 SET_SCHEMA = "term int, mp_id_a int, mp_id_b int, n_common bigint"
@@ -37,6 +39,12 @@ def with_chunks(ballots: DataFrame, chunk_votings: int = 1024) -> DataFrame:
     return ballots.join(F.broadcast(per_term), "term").withColumn("chunk", chunk).drop("_n_chunks")
 
 
+def by_chunk(ballots: DataFrame, chunk_votings: int, count, schema: str) -> DataFrame:
+    """Rows that `count` makes of each chunk of a term's votings; ballots are shuffled as one compressed row for each voting."""
+    runs = packed_runs(with_chunks(ballots, chunk_votings), ["term", "chunk", "sitting", "vote_id"])
+    return runs.groupBy("term", "chunk").applyInPandas(lambda group: count(unpacked_frame(group)), schema)
+
+
 def _matrices(pdf: pd.DataFrame, binary: bool):
     members, row = np.unique(pdf["mp_id"].to_numpy(), return_inverse=True)
     votings = pdf["sitting"].astype("int64").to_numpy() * (1 << 32) + pdf["vote_id"].astype("int64").to_numpy()
@@ -82,8 +90,7 @@ def member_pair_agreement(ballots: DataFrame, chunk_votings: int = 1024) -> Data
 
     Repeated ballots repeat pairs (counts multiply); clubs play no part.
     """
-    chunked = with_chunks(cast_ballots(ballots).where(F.col("term").isNotNull()), chunk_votings)
-    per_chunk = chunked.groupBy("term", "chunk").applyInPandas(_pair_counts, PAIR_SCHEMA)
+    per_chunk = by_chunk(cast_ballots(ballots).where(F.col("term").isNotNull()), chunk_votings, _pair_counts, PAIR_SCHEMA)
     return (
         per_chunk.groupBy("term", "mp_id_a", "mp_id_b")
         .agg(F.sum("n_both").cast("long").alias("n_both"), F.sum("n_same").cast("long").alias("n_same"))
@@ -138,9 +145,7 @@ def similar_member_pairs(ballots: DataFrame, threshold: float = 0.85, chunk_voti
     elements = cast.select("term", "sitting", "vote_id", "mp_id", "vote_normalized").distinct()
     sizes = elements.groupBy("term", "mp_id").agg(F.count(F.lit(1)).alias("n_set"))
     overlaps = (
-        with_chunks(elements, chunk_votings)
-        .groupBy("term", "chunk")
-        .applyInPandas(_set_overlaps, SET_SCHEMA)
+        by_chunk(cast, chunk_votings, _set_overlaps, SET_SCHEMA)
         .groupBy("term", "mp_id_a", "mp_id_b")
         .agg(F.sum("n_common").cast("long").alias("n_common"))
     )

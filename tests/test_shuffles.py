@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quorum import sources
-from quorum.operators import corrections, gold, ingest, matrices, quality, silver
+from quorum.operators import corrections, gold, ingest, matrices, quality, silver, similarity
 from quorum.plans import jobs
 
 
@@ -84,3 +84,10 @@ def test_tables_with_more_terms_than_open_files_are_written_whole(spark, scratch
     sources.write_table(rows, scratch, "votes", spread=True)
     assert sorted(map(tuple, sources.read_table(spark, scratch, "votes").collect())) == sorted(map(tuple, rows.collect()))
     assert spark.conf.get(key) == before
+
+
+def test_pairs_are_counted_from_packed_votings(plan, votings):
+    ballots = gold.electronic_ballots_from_docs(silver.latest_documents(votings))
+    for count in (similarity.member_pair_agreement, similarity.similar_member_pairs):
+        exchanges = [node for node in plan(count(ballots)) if ") Exchange" in node and "chunk#" in node]
+        assert exchanges and not any("vote_normalized#" in node for node in exchanges)
