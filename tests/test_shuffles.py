@@ -91,3 +91,9 @@ def test_pairs_are_counted_from_packed_votings(plan, votings):
     for count in (similarity.member_pair_agreement, similarity.similar_member_pairs):
         exchanges = [node for node in plan(count(ballots)) if ") Exchange" in node and "chunk#" in node]
         assert exchanges and not any("vote_normalized#" in node for node in exchanges)
+
+
+def test_nearest_members_come_from_packed_votings(spark, data_dir, plan):
+    for job in (jobs.member_similarity_topk, jobs.agreement_communities):
+        exchanges = [node for node in plan(job(spark, f"{data_dir}/sf0.001")) if ") Exchange" in node]
+        assert any("packed#" in node for node in exchanges) and not any("vote_normalized#" in node for node in exchanges)
