@@ -100,14 +100,9 @@ def member_pair_agreement(ballots: DataFrame, chunk_votings: int = 1024) -> Data
 
 def member_similarity_topk(pairs: DataFrame, k: int = 5, min_both: int = 50) -> DataFrame:
     """For each member, the `k` members of the same term who voted most like them."""
-    kept = pairs.where(F.col("n_both") >= min_both)
-    both_ways = kept.select(
-        "term", F.col("mp_id_a").alias("mp_id"), F.col("mp_id_b").alias("other_mp_id"), "agreement_pct", "n_both"
-    ).unionByName(
-        kept.select(
-            "term", F.col("mp_id_b").alias("mp_id"), F.col("mp_id_a").alias("other_mp_id"), "agreement_pct", "n_both"
-        )
-    )
+    seen_from = lambda a, b: F.struct(F.col(a).alias("mp_id"), F.col(b).alias("other_mp_id"))
+    ways = F.inline(F.array(seen_from("mp_id_a", "mp_id_b"), seen_from("mp_id_b", "mp_id_a")))
+    both_ways = pairs.where(F.col("n_both") >= min_both).select("term", ways, "agreement_pct", "n_both")
     w = Window.partitionBy("term", "mp_id").orderBy(
         F.col("agreement_pct").desc(), F.col("n_both").desc(), F.col("other_mp_id").asc()
     )

@@ -97,3 +97,13 @@ def test_nearest_members_come_from_packed_votings(spark, data_dir, plan):
     for job in (jobs.member_similarity_topk, jobs.agreement_communities):
         exchanges = [node for node in plan(job(spark, f"{data_dir}/sf0.001")) if ") Exchange" in node]
         assert any("packed#" in node for node in exchanges) and not any("vote_normalized#" in node for node in exchanges)
+
+
+def test_nearest_members_read_pair_counts_once(plan, spark):
+    # made up for the test: three members who agree in different measure
+    ballots = spark.range(60).selectExpr(
+        "1 term", "1 sitting", "cast(id as int) vote_id", "stack(3, 1, 'YES', 2, 'YES', 3, if(id < 6, 'NO', 'YES')) as (mp_id, vote_normalized)", "true did_vote"
+    )
+    found = similarity.member_similarity_topk(similarity.member_pair_agreement(ballots), k=1)
+    assert sum(") FlatMapGroups" in node for node in plan(found)[1:]) == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1, 2, 100.0, 60), (1, 2, 1, 1, 100.0, 60), (1, 3, 1, 1, 90.0, 60)]
