@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quorum.llm import groups
@@ -24,3 +26,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     buckets = rows.selectExpr("id", "explode(array(7L, 8L + id % 2)) AS bucket")
     found = groups.similar_groups(buckets, rows, lambda column: character_sets(column, 3), 0.8)
     assert {r.id: r.class_id for r in found.collect()} == {i: r for i, r in root.items() if i != r}
+
+
+def test_pairs_of_shared_buckets_are_found_in_packs(spark):
+    rng = np.random.default_rng(5)
+    # one bucket has more ids than a task gathers at a time, the others have one id or a few
+    ids = np.append(np.arange(1_500_000), rng.integers(0, 50, 3_000))
+    buckets = np.append(np.full(1_500_000, 7), rng.integers(0, 2_000, 3_000) << rng.choice([0, 52], 3_000))
+    place = rng.permutation(len(ids))
+    packs = [pack for own in np.array_split(place, 40) for pack in groups.packed_buckets(ids[own], buckets[own]).to_pylist()]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4")
+    try:
+        found = groups.in_shared_buckets(spark.createDataFrame(packs, "part int, pairs binary")).toPandas().drop_duplicates()
+    finally:
+        spark.conf.set(key, before)
+    every = pd.DataFrame({"id": ids, "bucket": buckets}).drop_duplicates()
+    shared = every[every.groupby("bucket")["id"].transform("size") > 1]
+    assert len(found) == len(shared) == len(found.merge(shared))
